@@ -20,6 +20,11 @@ def epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999, the timestamp range.
+MIN_TIMESTAMP_MILLIS = -62135596800000
+MAX_TIMESTAMP_MILLIS = 253402300799999
+
+
 def millis_to_timestamp(ms: Column) -> Column:
-    """Timestamp of an epoch-millisecond count."""
-    return F.timestamp_millis(ms)
+    """Timestamp of an epoch-millisecond count; null outside the timestamp range."""
+    return F.when(ms.between(MIN_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), F.timestamp_millis(ms))

@@ -70,7 +70,7 @@ def signed_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def _state_messages(changes: DataFrame) -> DataFrame:
+def state_messages(changes: DataFrame) -> DataFrame:
     """Messages that act on table state: each present image with a non-null id acts alone."""
     d = distinct_changes(changes)
     m = d.select("seq", "arrival_ts", F.explode(_messages(d)).alias("m"))
@@ -84,7 +84,7 @@ def snapshot(changes: DataFrame) -> DataFrame:
     row with that image, a retraction leaves no row. Aggregated with a partial
     (map-side) step, so a frequently changed id costs one row per task.
     """
-    m = _state_messages(changes)
+    m = state_messages(changes)
     last = m.groupBy("id").agg(
         F.max_by(F.struct("weight", "name", "seq"), F.struct("seq", "weight")).alias("last")
     )

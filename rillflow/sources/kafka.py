@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.jsonfields import json_int32_field, json_object, json_string_field
 from rillflow.functions.text import split_fields, strict_int
+from rillflow.functions.timefmt import millis_to_timestamp
 from rillflow.operators.scan import SEQ_CHUNK, Scan, keyed_scan, seq_chunk
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -127,7 +128,7 @@ def parse_order_lines(records: DataFrame) -> DataFrame:
         "orderId",
         "orderTime",
         "goodId",
-        F.timestamp_millis("orderTime").alias("event_time"),
+        millis_to_timestamp(F.col("orderTime")).alias("event_time"),
         "partition",
         "offset",
         "timestamp",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import split_fields, strict_int
+from rillflow.functions.timefmt import millis_to_timestamp
 
 
 def _fact_fields(lines: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def parse_timed_lines(lines: DataFrame) -> DataFrame:
             "seq",
             "key",
             "ts",
-            F.timestamp_millis("ts").alias("event_time"),
+            millis_to_timestamp(F.col("ts")).alias("event_time"),
             "arrival_ts",
         )
     )
