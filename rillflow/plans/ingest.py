@@ -10,7 +10,7 @@ the audits and downstream reports built on it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.timefmt import hour_partition_columns
@@ -176,3 +176,129 @@ def late_rows_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.groupBy(dt, tim).agg(
         F.count(F.lit(1)).alias("late_rows"), F.max("behind_ms").alias("max_behind_ms")
     )
+
+
+# --- Runs of the table sink ---------------------------------------------------------------------
+
+
+def _scratch_root(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job, under the cluster's shared checkpoint folder."""
+    import uuid
+
+    from rillflow.session import checkpoint_dir
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/rillflow/{job}-{uuid.uuid4().hex}"
+
+
+COMPACTED_ROWS_SQL = f"""
+SELECT name, id, strftime(rowtime, '%Y-%m-%d') AS dt, strftime(rowtime, '%H') AS tim
+FROM ({DECODED_BEHAVIOR_SQL})
+"""
+
+
+def compact_partition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the hourly table after every partition, pending ones included, is compacted.
+
+    The ingest rows are staged as one batch; committed hours are compacted and
+    published, pending hours are compacted without being published. The rows
+    read back are the same multiset as before, each in its own partition.
+    """
+    import uuid
+
+    from rillflow.sinks.hourly_table import HourlyTable
+    from rillflow.streaming.ingest import ingest_rows
+
+    root = _scratch_root(spark, "compact")
+    table = HourlyTable(spark, f"hourly_compact_{uuid.uuid4().hex[:12]}", f"{root}/table")
+    table.create_if_missing()
+    rows = ingest_rows(load(spark, tables_dir, "behavior_log")).persist()
+    table.write_batch(rows, 0)
+    rows.unpersist()
+    pending = table.compact_pending(1)
+    out = table.read().select("name", "id", "dt", "tim")
+    for part, version in pending.items():
+        dt, tim = part.split("/")
+        out = out.unionByName(
+            spark.read.schema("name string, id int").parquet(version).select(
+                "name", "id", F.lit(dt).alias("dt"), F.lit(tim).alias("tim")
+            )
+        )
+    return out
+
+
+def ingest_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming ingest, stop it, restart it from its checkpoint, and read the table.
+
+    The restart resumes from the stored source offsets; replayed batches are
+    skipped by the table's commit log, so the rows equal an uninterrupted run.
+    """
+    import uuid
+
+    from rillflow.sinks.hourly_table import HourlyTable
+    from rillflow.sources.tables import load_stream
+    from rillflow.streaming.ingest import start_ingest
+
+    root = _scratch_root(spark, "ingest")
+    table = HourlyTable(spark, f"hourly_ingest_{uuid.uuid4().hex[:12]}", f"{root}/table")
+    for _ in range(2):
+        stream = load_stream(spark, tables_dir, "behavior_log", max_files_per_trigger=1)
+        start_ingest(stream, table, f"{root}/checkpoint", available_now=True).awaitTermination()
+    return table.read().select("name", "id", "dt", "tim")
+
+
+# --- Commit events of micro-batches ----------------------------------------------------------------
+
+# Offsets of one Kafka partition per micro-batch in the batch model of the commit sequence.
+OFFSETS_PER_BATCH = 1000
+
+
+def commit_events(actions: DataFrame, offsets_per_batch: int = OFFSETS_PER_BATCH) -> DataFrame:
+    """The sequence of partition commits of the ingest job over micro-batches.
+
+    Batch ``b`` reads offsets ``[b * n, (b + 1) * n)`` of every Kafka partition.
+    After each batch the watermark is the latest record time so far minus two
+    seconds. An hour is first committed in the first batch where it holds rows
+    and the watermark is past its end; each later batch bringing rows to it
+    (late rows) commits it again. Columns: ``batch_id, dt, tim, partition_time,
+    rows`` (rows folded in by this commit), ``total_rows``, ``kind``.
+    """
+    b = F.floor(F.col("offset") / F.lit(offsets_per_batch)).cast("long")
+    hour = F.date_trunc("hour", "rowtime")
+    per_hour_batch = actions.groupBy(hour.alias("h"), b.alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    batches = actions.groupBy(b.alias("b")).agg(F.unix_micros(F.max("rowtime")).alias("_latest"))
+    wm = keyed_scan(
+        batches, [], ["b"], F.floor(F.col("b") / F.lit(4096)).cast("long"), [Scan("_max", "max", F.col("_latest"))]
+    ).select("b", (F.col("_max") - 2_000_000).alias("wm"))
+    hours = per_hour_batch.groupBy("h").agg(F.min("b").alias("first_b"))
+    # First batch whose watermark is past each hour's end: scan thresholds and watermarks
+    # from the largest value down, keeping the smallest batch seen so far.
+    thresholds = hours.select(
+        (F.unix_micros("h") + F.lit(3_600_000_000)).alias("v"), F.lit(-1).alias("kind"), "h", F.lit(None).cast("long").alias("b")
+    )
+    marks = wm.select(F.col("wm").alias("v"), F.lit(0).alias("kind"), F.lit(None).cast("timestamp").alias("h"), "b")
+    u = thresholds.unionByName(marks).select("*", (-F.col("v")).alias("_nv"), (-F.col("b")).alias("_nb"))
+    s = keyed_scan(
+        u,
+        [],
+        ["_nv", "kind", "h", "_nb"],
+        F.floor(F.col("_nv") / F.lit(86_400_000_000)).cast("long"),
+        [Scan("_best", "max", F.col("_nb"), inclusive=False)],
+    )
+    passed = s.where(F.col("kind") == -1).select("h", (-F.col("_best")).alias("pass_b"))
+    c0 = hours.join(passed, "h").select("h", F.greatest("first_b", "pass_b").alias("c0"))
+    j = per_hour_batch.join(c0, "h")
+    first = j.where(F.col("b") <= F.col("c0")).groupBy("h", "c0").agg(F.sum("n").alias("rows")).select(
+        F.col("c0").alias("batch_id"), "h", "rows", F.lit("commit").alias("kind")
+    )
+    again = j.where(F.col("b") > F.col("c0")).select(F.col("b").alias("batch_id"), "h", F.col("n").alias("rows"), F.lit("recommit").alias("kind"))
+    ev = first.unionByName(again)
+    total = F.sum("rows").over(
+        Window.partitionBy("h").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    dt, tim = hour_partition_columns(F.col("h"))
+    return ev.select("batch_id", dt, tim, F.col("h").alias("partition_time"), "rows", total.alias("total_rows"), "kind")
+
+
+def partition_commit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits and re-commits of hour partitions, batch by batch, over the behavior topic."""
+    return commit_events(kafka.decode_behavior(load(spark, tables_dir, "behavior_log")))

@@ -44,15 +44,17 @@ def decode_json_topic(
     string_fields: list[str],
     int_fields: list[str],
     column_order: list[str],
+    dedupe: bool = True,
 ) -> DataFrame:
     """Decode distinct records whose value is one JSON object into typed columns.
 
     ``string_fields`` take JSON strings as written; ``int_fields`` take 32-bit
     integers (JSON integers or integer text). ``partition`` and ``offset`` are
     kept and the record time becomes ``rowtime``. In a stream the rows carry a
-    two-second watermark on ``rowtime``.
+    two-second watermark on ``rowtime``. With ``dedupe=False`` copies are kept,
+    for sinks that remove them later.
     """
-    d = _with_object(distinct_records(records)).where(F.col("_obj").isNotNull())
+    d = _with_object(distinct_records(records) if dedupe else records).where(F.col("_obj").isNotNull())
     fields = {n: json_string_field(F.col("_obj"), n).alias(n) for n in string_fields}
     fields.update({n: json_int32_field(F.col("_obj"), n).alias(n) for n in int_fields})
     out = d.select(
@@ -64,13 +66,18 @@ def decode_json_topic(
     return out
 
 
-def decode_behavior(records: DataFrame) -> DataFrame:
-    """User actions of the behavior topic: ``name, id, aptime, partition, offset, rowtime``."""
+def decode_behavior(records: DataFrame, with_topic: bool = False, dedupe: bool = True) -> DataFrame:
+    """User actions of the behavior topic: ``name, id, aptime, partition, offset, rowtime``.
+
+    ``with_topic`` also keeps ``topic``, completing the record identity.
+    """
+    cols = ["name", "id", "aptime", "partition", "offset", "rowtime"]
     return decode_json_topic(
         records,
         string_fields=["name", "aptime"],
         int_fields=["id"],
-        column_order=["name", "id", "aptime", "partition", "offset", "rowtime"],
+        column_order=(["topic"] if with_topic else []) + cols,
+        dedupe=dedupe,
     )
 
 

@@ -50,8 +50,17 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def load_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read input ``name`` as a stream of Parquet files (a replayable stand-in for the live source)."""
+    """Read input ``name`` as a stream of Parquet files (a replayable stand-in for the live source).
+
+    A table stored as a single file is streamed from its folder, filtered by name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
