@@ -23,10 +23,15 @@ RECORD_ID = ["topic", "partition", "offset"]
 JSON_TOPIC_WATERMARK = "2 seconds"
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; copies from a replayed dump are dropped."""
-    if records.isStreaming:
-        return records.withWatermark("timestamp", "1 hour").dropDuplicatesWithinWatermark(RECORD_ID)
+def distinct_records(records: DataFrame, within: str | None = None) -> DataFrame:
+    """One row per ``(topic, partition, offset)``; copies from a replayed dump are dropped.
+
+    On a stream the seen identities are kept in the state store; with ``within``
+    (a delay such as ``"1 hour"``) they are kept only that long past the record
+    time's watermark, for streams whose copies are known to arrive close together.
+    """
+    if records.isStreaming and within:
+        return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(RECORD_ID)
     return records.dropDuplicates(RECORD_ID)
 
 
@@ -107,8 +112,8 @@ def json_rejects(records: DataFrame) -> DataFrame:
     )
 
 
-def _order_line_fields(records: DataFrame) -> DataFrame:
-    d = distinct_records(records)
+def _order_line_fields(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    d = distinct_records(records) if dedupe else records
     fields = split_fields(value_text(d))
     return d.select(
         "*",
@@ -124,13 +129,15 @@ def _order_line_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_order_lines(records: DataFrame) -> DataFrame:
+def parse_order_lines(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Orders from ``orderId,orderTime,goodId`` lines; extra fields ignored, bad lines excluded.
 
     Fields must be decimal integers as written (no spaces) in 64-bit range.
-    ``event_time`` is ``orderTime`` (epoch milliseconds) as a timestamp.
+    ``event_time`` is ``orderTime`` (epoch milliseconds) as a timestamp. With
+    ``dedupe=False`` copies of a record are kept, for consumers that count
+    distinct record identities themselves.
     """
-    d = _order_line_fields(records).where("_ok")
+    d = _order_line_fields(records, dedupe).where("_ok")
     return d.select(
         "orderId",
         "orderTime",
