@@ -43,11 +43,13 @@ def expiring_running_sum(
     ttl_us: int,
     out: str,
     run_start_out: str | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Running sum of ``value`` per key that restarts after ``ttl_us`` microseconds without a row.
 
     ``out`` receives the sum including the current row; ``run_start_out``
-    (optional) the time of the run's first row.
+    (optional) the time of the run's first row. ``materialize`` checkpoints the
+    result for callers that scan it further.
     """
     t = F.col(time_col)
     a = keyed_scan(
@@ -59,6 +61,7 @@ def expiring_running_sum(
             Scan("_ers_prev_t", "last", t, inclusive=False),
             Scan("_ers_total", "sum", value, inclusive=True),
         ],
+        materialize=True,
     )
     starts = F.col("_ers_prev_t").isNull() | (
         (F.unix_micros(t) - F.unix_micros(F.col("_ers_prev_t"))) >= F.lit(ttl_us)
@@ -69,7 +72,7 @@ def expiring_running_sum(
     ]
     if run_start_out:
         scans.append(Scan(run_start_out, "last", F.when(F.col("_ers_start"), t)))
-    b = keyed_scan(a, keys, order, chunk, scans)
+    b = keyed_scan(a, keys, order, chunk, scans, materialize=materialize)
     return b.withColumn(out, F.col("_ers_total") - F.col("_ers_base")).drop(
         "_ers_prev_t", "_ers_total", "_ers_start", "_ers_value", "_ers_base"
     )
@@ -126,11 +129,13 @@ def first_arrival_matches(
     """
     order = ["t", "_o1", "_o2", "_o3"]
     chunk = F.col(chunk_col)
-    a = keyed_scan(events, ["id"], order, chunk, [Scan("_prev_kind", "last", F.col("kind"), inclusive=False)])
+    a = keyed_scan(
+        events, ["id"], order, chunk, [Scan("_prev_kind", "last", F.col("kind"), inclusive=False)], materialize=True
+    )
     a = a.withColumn(
         "_run_start", (F.col("_prev_kind").isNull() | (F.col("_prev_kind") != F.col("kind"))).cast("long")
     )
-    b = keyed_scan(a, ["id"], order, chunk, [Scan("run", "sum", F.col("_run_start"))])
+    b = keyed_scan(a, ["id"], order, chunk, [Scan("run", "sum", F.col("_run_start"))], materialize=True)
 
     runs = b.groupBy("id", "run").agg(
         F.first("kind").alias("kind"),
@@ -139,7 +144,9 @@ def first_arrival_matches(
         F.min(chunk_col).alias("_chunk"),
     )
     # The previous run's last event: the state a run meets when the previous run was stored.
-    r1 = keyed_scan(runs, ["id"], ["run"], F.col("_chunk"), [Scan("prev", "last", F.col("last"), inclusive=False)])
+    r1 = keyed_scan(
+        runs, ["id"], ["run"], F.col("_chunk"), [Scan("prev", "last", F.col("last"), inclusive=False)], materialize=True
+    )
     fresh = F.col("prev").isNull() | (
         (F.unix_micros(F.col("last.t")) - F.unix_micros(F.col("prev.t"))) >= F.lit(ttl_us)
     )

@@ -76,11 +76,19 @@ def keyed_scan(
     order: Sequence[str],
     chunk: Column,
     scans: Sequence[Scan],
+    materialize: bool = False,
 ) -> DataFrame:
     """Add one column per ``Scan``, computed over rows of the same ``keys`` in ``order``.
 
     ``order`` names ascending columns that order each key's rows totally;
     ``chunk`` must not decrease along that order within a key.
+
+    The scanned rows feed both the chunk summaries and the final join, so a
+    result used by a further scan would be computed again for each of its uses,
+    doubling with every link of a chain. ``materialize=True`` cuts that by
+    checkpointing the result into the cluster's checkpoint folder, which also
+    cuts the lineage a lost executor would replay; without a checkpoint folder
+    the result ends in an exchange that later uses share.
     """
     keys = list(keys)
     part = [*keys, _CHUNK]
@@ -122,4 +130,13 @@ def keyed_scan(
             outs.append(F.greatest(ca, lo).alias(s.name))
         else:
             outs.append(F.coalesce(lo, ca).alias(s.name))
-    return joined.select(*df.columns, *outs)
+    out = joined.select(*df.columns, *outs)
+    if not materialize:
+        return out
+    if out.sparkSession.sparkContext.getCheckpointDir():
+        return out.checkpoint(eager=True)
+    return out.repartition(*keys) if keys else out.repartition(_CHUNK_FALLBACK_PARTITIONS)
+
+
+# Partitions of a key-less scan result when it must be shared without a checkpoint folder.
+_CHUNK_FALLBACK_PARTITIONS = 200

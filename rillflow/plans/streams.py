@@ -43,7 +43,7 @@ FROM ({TOKENS_SQL})
 """
 
 
-def running_counts(tokens: DataFrame, chunk_size: int = SEQ_CHUNK) -> DataFrame:
+def running_counts(tokens: DataFrame, chunk_size: int = SEQ_CHUNK, materialize: bool = False) -> DataFrame:
     """Add ``cnt``: sightings of the word in its stream up to and including this token."""
     return keyed_scan(
         tokens,
@@ -51,6 +51,7 @@ def running_counts(tokens: DataFrame, chunk_size: int = SEQ_CHUNK) -> DataFrame:
         ["seq", "pos"],
         seq_chunk("seq", chunk_size),
         [Scan("cnt", "sum", F.lit(1).cast("long"))],
+        materialize=materialize,
     )
 
 
@@ -74,9 +75,10 @@ def count_match_rows(tokens: DataFrame, ttl_seconds: int = TTL_SECONDS, chunk_si
     """One row per token with its totals and route (``main`` or ``side``)."""
     ttl_us = ttl_seconds * 1_000_000
     chunk = seq_chunk("seq", chunk_size)
-    counted = running_counts(tokens, chunk_size)
+    counted = running_counts(tokens, chunk_size, materialize=True)
     own = expiring_running_sum(
-        counted, ["stream", "word"], ["seq", "pos"], chunk, F.col("cnt"), "arrival_ts", ttl_us, "own_total"
+        counted, ["stream", "word"], ["seq", "pos"], chunk, F.col("cnt"), "arrival_ts", ttl_us, "own_total",
+        materialize=True,
     )
     other = other_stream_latest(own, ["word"], ["seq", "pos"], chunk, "stream", STREAMS, "own_total", "arrival_ts")
     live = is_live(F.col("arrival_ts"), F.col("_other_time"), ttl_us)
@@ -149,7 +151,7 @@ def time_match_rows(timed: DataFrame, ttl_seconds: int = TTL_SECONDS, chunk_size
     ttl_us = ttl_seconds * 1_000_000
     chunk = seq_chunk("seq", chunk_size)
     own = expiring_running_sum(
-        timed, ["stream", "key"], ["seq"], chunk, F.col("ts"), "arrival_ts", ttl_us, "own_total"
+        timed, ["stream", "key"], ["seq"], chunk, F.col("ts"), "arrival_ts", ttl_us, "own_total", materialize=True
     )
     other = other_stream_latest(own, ["key"], ["seq"], chunk, "stream", STREAMS, "own_total", "arrival_ts")
     live = is_live(F.col("arrival_ts"), F.col("_other_time"), ttl_us)
@@ -247,7 +249,9 @@ SELECT stream, seq, ts, wm AS watermark, ts < wm AS is_late FROM w
 def lateness_prev_max(timed: DataFrame, delay_ms: int = TIMED_WATERMARK_DELAY_MS, chunk_size: int = SEQ_CHUNK) -> DataFrame:
     """Variant audit: the watermark moves only at a new maximum, to the previous maximum minus the delay."""
     chunk = seq_chunk("seq", chunk_size)
-    a = keyed_scan(timed, ["stream"], ["seq"], chunk, [Scan("_max", "max", F.col("ts"), inclusive=False)])
+    a = keyed_scan(
+        timed, ["stream"], ["seq"], chunk, [Scan("_max", "max", F.col("ts"), inclusive=False)], materialize=True
+    )
     before = F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("_max"), F.lit(0).cast("long")))
     a = a.withColumn("_set", F.when(F.col("ts") > before, before - delay_ms))
     b = keyed_scan(a, ["stream"], ["seq"], chunk, [Scan("_wm", "last", F.col("_set"), inclusive=False)])
