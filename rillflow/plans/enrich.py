@@ -188,11 +188,13 @@ def actions_with_names(actions: DataFrame, changes: DataFrame, chunk_seconds: in
     Actions and state messages of the same id are merged in time order, the
     messages first at equal times, and each action takes the last message
     before it. The merge is a chunked scan, so a busy user is not one task.
+    Actions without an id form their own key, which no message shares, so the
+    input is read once.
     """
     msgs = changefeed.state_messages(changes)
-    keyed = actions.where(F.col("id").isNotNull())
-    a = keyed.select(
-        F.col("id").cast("bigint").alias("_k"),
+    a = actions.select(
+        F.col("id").isNull().alias("_no_id"),
+        F.coalesce(F.col("id").cast("bigint"), F.lit(0).cast("bigint")).alias("_k"),
         F.col("rowtime").alias("_t"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast("long").alias("_seq"),
@@ -205,6 +207,7 @@ def actions_with_names(actions: DataFrame, changes: DataFrame, chunk_seconds: in
         "rowtime",
     )
     m = msgs.select(
+        F.lit(False).alias("_no_id"),
         F.col("id").alias("_k"),
         F.col("arrival_ts").alias("_t"),
         F.lit(0).alias("_kind"),
@@ -220,13 +223,13 @@ def actions_with_names(actions: DataFrame, changes: DataFrame, chunk_seconds: in
     state = F.when(F.col("_kind") == 0, F.struct(F.col("_w").alias("w"), F.col("_name").alias("n"), F.col("_seq").alias("q")))
     s = keyed_scan(
         a.unionByName(m),
-        ["_k"],
+        ["_no_id", "_k"],
         ["_t", "_kind", "_seq", "_w", "partition", "offset"],
         time_chunk("_t", chunk_seconds),
         [Scan("_state", "last", state)],
     )
     present = F.col("_state.w") > 0
-    matched = s.where(F.col("_kind") == 1).select(
+    return s.where(F.col("_kind") == 1).select(
         "partition",
         "offset",
         "id",
@@ -235,11 +238,6 @@ def actions_with_names(actions: DataFrame, changes: DataFrame, chunk_seconds: in
         F.when(present, F.col("_state.n")).alias("user_name"),
         F.when(present, F.col("_state.q")).alias("user_seq"),
     )
-    unkeyed = actions.where(F.col("id").isNull()).select(
-        "partition", "offset", "id", "name", "rowtime",
-        F.lit(None).cast("string").alias("user_name"), F.lit(None).cast("long").alias("user_seq"),
-    )
-    return matched.unionByName(unkeyed)
 
 
 def actions_with_user_name(spark: SparkSession, tables_dir: str) -> DataFrame:
