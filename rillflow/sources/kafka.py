@@ -86,13 +86,14 @@ def decode_behavior(records: DataFrame, with_topic: bool = False, dedupe: bool =
     )
 
 
-def decode_orders(records: DataFrame) -> DataFrame:
+def decode_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Order names of the order-info topic: ``orderName, id, partition, offset, rowtime``."""
     return decode_json_topic(
         records,
         string_fields=["orderName"],
         int_fields=["id"],
         column_order=["orderName", "id", "partition", "offset", "rowtime"],
+        dedupe=dedupe,
     )
 
 
