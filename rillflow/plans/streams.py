@@ -335,3 +335,16 @@ def event_deadlines(timed: DataFrame, offset_ms: int = EVENT_DEADLINE_MS, delay_
 def event_time_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event-time deadlines Time-match sets 2 s after each left record, fired by the watermark."""
     return event_deadlines(_timed(spark, tables_dir))
+
+
+def match_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival hour and stream: Count-match tokens routed to the main and side outputs.
+
+    Watches the join's hit rate over time; ``main + side = tokens`` per row.
+    """
+    rows = count_match_rows(_tokens(spark, tables_dir))
+    return rows.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "stream").agg(
+        F.count(F.lit(1)).alias("tokens"),
+        F.count(F.when(F.col("route") == "main", 1)).alias("main"),
+        F.count(F.when(F.col("route") == "side", 1)).alias("side"),
+    )

@@ -164,3 +164,29 @@ SELECT id, name, from_seq, valid_from, valid_to FROM (
 def user_name_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History of user names with the arrival times from which and until which each held."""
     return changefeed.name_validity(load(spark, tables_dir, "user_changes"))
+
+
+CHANGE_DELIVERY_DELAY_SQL = """
+WITH ch AS (SELECT DISTINCT ON (seq) * FROM user_changes WHERE commit_ts IS NOT NULL)
+SELECT CAST(timezone('UTC', commit_ts) AS DATE) AS day, count(*) AS changes,
+       min(epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1000.0 AS min_delay_ms,
+       max(epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1000.0 AS max_delay_ms,
+       avg(epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1000.0 AS avg_delay_ms
+FROM ch GROUP BY ALL
+"""
+
+
+def change_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of commit: how long committed changes took to reach the job (milliseconds).
+
+    Delays are exact to the microsecond. Snapshot reads have no commit time and
+    are left out; each change counts once.
+    """
+    ch = changefeed.distinct_changes(load(spark, tables_dir, "user_changes")).where(F.col("commit_ts").isNotNull())
+    delay_us = F.unix_micros("arrival_ts") - F.unix_micros("commit_ts")
+    return ch.groupBy(F.to_date("commit_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("changes"),
+        (F.min(delay_us) / 1000.0).alias("min_delay_ms"),
+        (F.max(delay_us) / 1000.0).alias("max_delay_ms"),
+        (F.avg(delay_us) / 1000.0).alias("avg_delay_ms"),
+    )

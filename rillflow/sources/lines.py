@@ -96,3 +96,21 @@ def tokenize(lines: DataFrame) -> DataFrame:
     return lines.select(
         "stream", "seq", "arrival_ts", F.posexplode(split_fields("line")).alias("pos", "word")
     ).select("stream", "seq", "pos", "word", F.lit(1).alias("one"), "arrival_ts")
+
+
+def read_socket(spark, host: str, port: int):
+    """A live socket as a stream of text lines with their arrival time.
+
+    Spark's socket source keeps no offsets, so it is for demos and tests; the
+    captured line tables (``seq, arrival_ts, line``) are the replayable form.
+    """
+    return (
+        spark.readStream.format("socket").option("host", host).option("port", port)
+        .option("includeTimestamp", True).load()
+        .select(F.col("value").alias("line"), F.col("timestamp").alias("arrival_ts"))
+    )
+
+
+def read_text_lines(spark, path: str) -> DataFrame:
+    """A text file (or folder of them) as one row per line, ``line``."""
+    return spark.read.text(path).select(F.col("value").alias("line"))

@@ -127,3 +127,17 @@ def test_three_way_change_stream_nets_per_batch(spark):
         (at(180), 10, "anna", 1),
         (at(240), 10, "anna", -2), (at(240), 11, "anna", -1),
     ]
+
+
+def test_tumbling_aggregate_and_route(spark):
+    from rillflow.operators.windows import tumbling_aggregate, with_route
+
+    rows = [(1, 1000, 7), (1, 4999, 8), (123, 2000, 9), (1, 5000, 7)]
+    orders = spark.createDataFrame(rows, "orderId long, orderTime long, goodId long").withColumn(
+        "event_time", F.timestamp_millis("orderTime")
+    )
+    w = tumbling_aggregate(orders, ["orderId"], "event_time", "5 seconds", [F.count(F.lit(1)).alias("orders")])
+    got = sorted((r.orderId, r.window_start, r.orders, r.route)
+                 for r in with_route(w, F.col("orderId") == 123).collect())
+    ms = dt.datetime(1970, 1, 1)
+    assert got == [(1, ms, 2, "main"), (1, ms + dt.timedelta(seconds=5), 1, "main"), (123, ms, 1, "side")]

@@ -14,6 +14,7 @@ CASES = [
     (users.dedupe_redelivered_changes, users.DEDUPED_CHANGES_SQL),
     (users.daily_change_counts, users.DAILY_CHANGE_COUNTS_SQL),
     (users.user_name_validity, users.USER_NAME_VALIDITY_SQL),
+    (users.change_delivery_delay, users.CHANGE_DELIVERY_DELAY_SQL),
     (feeds.dedupe_replayed_records, feeds.DEDUPED_RECORDS_SQL),
     (feeds.kafka_partition_summary, feeds.KAFKA_PARTITION_SUMMARY_SQL),
     (feeds.decode_behavior_records, feeds.DECODED_BEHAVIOR_SQL),

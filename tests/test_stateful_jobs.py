@@ -54,3 +54,10 @@ def test_first_arrival_equals_sequential(spark, scale, ttl, chunk_seconds):
     f = [(r.id, r.seq, _utc(r.arrival_ts)) for r in facts.collect()]
     m = [(r.id, r.name, r.seq, r.weight, _utc(r.arrival_ts)) for r in messages.collect()]
     assert _rows(got) == _plain(bruteforce.first_arrival(f, m, ttl))
+
+
+def test_match_rate_counts_every_token(spark, tables):
+    rates = streams.match_rate_by_hour(spark, tables)
+    assert rates.where("main + side != tokens").count() == 0
+    total = rates.agg({"tokens": "sum"}).first()[0]
+    assert total == lines.tokenize(load(spark, tables, "word_lines")).count()
