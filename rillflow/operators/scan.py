@@ -133,7 +133,9 @@ def keyed_scan(
     out = joined.select(*df.columns, *outs)
     if not materialize:
         return out
-    if out.sparkSession.sparkContext.getCheckpointDir():
+    from rillflow.session import checkpoint_dir
+
+    if checkpoint_dir(out.sparkSession):
         return out.checkpoint(eager=True)
     return out.repartition(*keys) if keys else out.repartition(_CHUNK_FALLBACK_PARTITIONS)
 

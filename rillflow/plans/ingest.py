@@ -185,9 +185,9 @@ def _scratch_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the cluster's shared checkpoint folder."""
     import uuid
 
-    from rillflow.session import checkpoint_dir
+    from rillflow.session import job_folder
 
-    return f"{checkpoint_dir(spark).rstrip('/')}/rillflow/{job}-{uuid.uuid4().hex}"
+    return f"{job_folder(spark).rstrip('/')}/rillflow/{job}-{uuid.uuid4().hex}"
 
 
 COMPACTED_ROWS_SQL = f"""

@@ -33,17 +33,23 @@ def build_session(
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), or None.
 
-    ``fallback`` is used only when the setting is absent, as in local tests; it
-    is then also installed as the context's checkpoint directory.
+    A folder named only in the session's settings is also installed on the
+    context, so ``DataFrame.checkpoint`` uses it. ``fallback`` is used only when
+    the setting is absent, as in local tests.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not current and fallback:
+        spark.conf.set("spark.checkpoint.dir", fallback)
+        current = fallback
+    if current and not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current
+
+
+def job_folder(spark: SparkSession) -> str:
+    """Shared folder for tables a job run writes: the checkpoint folder, else the warehouse."""
+    return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
