@@ -284,7 +284,8 @@ def commit_events(actions: DataFrame, offsets_per_batch: int = OFFSETS_PER_BATCH
         F.floor(F.col("_nv") / F.lit(86_400_000_000)).cast("long"),
         [Scan("_best", "max", F.col("_nb"), inclusive=False)],
     )
-    passed = s.where(F.col("kind") == -1).select("h", (-F.col("_best")).alias("pass_b"))
+    # Hours the watermark never passes stay pending and have no commit.
+    passed = s.where((F.col("kind") == -1) & F.col("_best").isNotNull()).select("h", (-F.col("_best")).alias("pass_b"))
     c0 = hours.join(passed, "h").select("h", F.greatest("first_b", "pass_b").alias("c0"))
     j = per_hour_batch.join(c0, "h")
     first = j.where(F.col("b") <= F.col("c0")).groupBy("h", "c0").agg(F.sum("n").alias("rows")).select(

@@ -12,11 +12,15 @@ from rillflow.streaming.ingest import start_ingest
 from tests.helpers import data_dir, rows_of_spark
 
 
+def _step(spark, tables, parts):
+    bounds = load(spark, tables, "behavior_log").select(F.max("offset")).first()[0] + 1
+    return -(-bounds // parts)
+
+
 def _split_input(spark, tables, out_dir, parts):
     """Write behavior_log as ``parts`` files, by offset range, in arrival order per partition."""
     recs = load(spark, tables, "behavior_log")
-    bounds = recs.select(F.max("offset")).first()[0] + 1
-    step = -(-bounds // parts)
+    step = _step(spark, tables, parts)
     paths = []
     for i in range(parts):
         p = os.path.join(out_dir, f"part-{i:03d}")
@@ -25,6 +29,15 @@ def _split_input(spark, tables, out_dir, parts):
     return paths
 
 
+def _place(parts, src, start):
+    """Copy each part's file into the source folder with rising modification times, in order."""
+    for i, p in enumerate(parts, start=start):
+        f = next(x for x in os.listdir(p) if x.endswith(".parquet"))
+        dst = os.path.join(src, f"{os.path.basename(p)}.parquet")
+        shutil.copy(os.path.join(p, f), dst)
+        os.utime(dst, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+
+
 def _run(spark, src, table, checkpoint):
     stream = spark.readStream.schema(SCHEMAS["behavior_log"]).option("maxFilesPerTrigger", 1).parquet(src)
     q = start_ingest(stream, table, checkpoint, available_now=True)
@@ -36,10 +49,7 @@ def test_ingest_stream_restart_equals_batch(spark, scratch_dir):
     staged = _split_input(spark, tables, os.path.join(scratch_dir, "split"), 5)
     src = os.path.join(scratch_dir, "src")
     os.makedirs(src)
-    for p in staged[:2]:
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                shutil.copy(os.path.join(p, f), os.path.join(src, f"{os.path.basename(p)}.parquet"))
+    _place(staged[:2], src, 0)
     table = HourlyTable(spark, "hourly_restart", os.path.join(scratch_dir, "table"))
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     _run(spark, src, table, checkpoint)
@@ -53,10 +63,7 @@ def test_ingest_stream_restart_equals_batch(spark, scratch_dir):
     crc = os.path.join(commits, f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    for p in staged[2:]:
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                shutil.copy(os.path.join(p, f), os.path.join(src, f"{os.path.basename(p)}.parquet"))
+    _place(staged[2:], src, 2)
     # A restart in a new catalog: the table is recovered from its commit log.
     spark.sql("DROP TABLE IF EXISTS hourly_restart")
     _run(spark, src, table, checkpoint)
@@ -72,3 +79,13 @@ def test_ingest_stream_restart_equals_batch(spark, scratch_dir):
         files = [f for f in os.listdir(version.replace("file:", "")) if f.endswith(".parquet")]
         assert 1 <= len(files)
     assert history[-1]["pending"], "the newest hour stays pending"
+
+    # The batch model of the commit sequence predicts what each micro-batch published.
+    from rillflow.sources import kafka
+
+    events = ingest.commit_events(kafka.decode_behavior(load(spark, tables, "behavior_log")), _step(spark, tables, 5))
+    predicted = {}
+    for r in events.collect():
+        predicted.setdefault(r.batch_id, set()).add(f"{r.dt}/{r.tim}")
+    for h in history:
+        assert set(h["committed_now"]) == predicted.get(h["batch_id"], set())
