@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 # Default chunk widths: a range of sequence numbers or offsets, and a span of time.
 SEQ_CHUNK = 1 << 20
 TIME_CHUNK_SECONDS = 60
+# Scans without a key see every row of a span in one chunk, so their spans are shorter.
+GLOBAL_TIME_CHUNK_SECONDS = 10
 
 _CHUNK = "_scan_chunk"
 

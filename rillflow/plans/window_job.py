@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.timefmt import millis_to_timestamp
-from rillflow.operators.scan import TIME_CHUNK_SECONDS, Scan, keyed_scan, time_chunk
+from rillflow.operators.scan import GLOBAL_TIME_CHUNK_SECONDS, Scan, keyed_scan, time_chunk
 from rillflow.plans.feeds import PARSED_ORDERS_SQL
 from rillflow.sources import kafka
 from rillflow.sources.tables import load
@@ -100,7 +100,7 @@ def order_window_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_arrival_watermark(
     orders_df: DataFrame,
     delay_ms: int = WATERMARK_DELAY_MS,
-    chunk_seconds: int = TIME_CHUNK_SECONDS,
+    chunk_seconds: int = GLOBAL_TIME_CHUNK_SECONDS,
 ) -> DataFrame:
     """Add ``watermark``: the largest earlier order time minus the delay, in arrival order.
 
