@@ -66,6 +66,33 @@ def first_arrival(facts: DataFrame, messages: DataFrame, ttl_seconds: int = TTL_
     return out.select(F.col("id").cast("int").alias("id"), "name", "proctime")
 
 
+ENRICH_FIRST_ARRIVAL_SQL = f"""
+{_MESSAGES},
+f AS ({PARSED_FACTS_SQL}),
+ev AS (
+  SELECT CAST(id AS BIGINT) AS id, 'fact' AS kind, CAST(NULL AS VARCHAR) AS name, arrival_ts AS t,
+         1 AS o1, seq AS o2, 0 AS o3 FROM f
+  UNION ALL
+  SELECT id, 'dim', name, arrival_ts, 0, seq, weight FROM msgs WHERE id IS NOT NULL
+),
+a AS (SELECT *, CASE WHEN lag(kind) OVER w IS DISTINCT FROM kind THEN 1 ELSE 0 END AS rs
+      FROM ev WINDOW w AS (PARTITION BY id ORDER BY t, o1, o2, o3)),
+b AS (SELECT *, sum(rs) OVER (PARTITION BY id ORDER BY t, o1, o2, o3 ROWS UNBOUNDED PRECEDING) AS run FROM a),
+runs AS (SELECT id, run, arg_max({{'t': t, 'name': name}}, (t, o1, o2, o3)) AS last FROM b GROUP BY id, run),
+r1 AS (SELECT *, lag(last) OVER (PARTITION BY id ORDER BY run) AS prev FROM runs),
+r2 AS (SELECT *, CASE WHEN prev IS NULL OR last.t - prev.t >= INTERVAL {TTL_SECONDS} SECONDS THEN run END AS fresh FROM r1),
+r3 AS (SELECT *, last_value(fresh IGNORE NULLS) OVER (PARTITION BY id ORDER BY run
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS fb FROM r2),
+ri AS (SELECT id, run, prev IS NOT NULL AND (run - 1 - fb) % 2 = 0 AS prev_stored,
+              prev.t AS prev_t, prev.name AS prev_name FROM r3)
+SELECT CAST(b.id AS INTEGER) AS id,
+       CASE WHEN kind = 'fact' THEN prev_name ELSE name END AS name,
+       CASE WHEN kind = 'fact' THEN prev_t ELSE t END AS proctime
+FROM b JOIN ri USING (id, run)
+WHERE prev_stored AND t - prev_t < INTERVAL {TTL_SECONDS} SECONDS
+"""
+
+
 def enrich_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich job main output: ``(id, name, proctime)`` per match of a fact and a user message."""
     return first_arrival(_facts(spark, tables_dir), _messages(spark, tables_dir))

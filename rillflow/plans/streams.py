@@ -348,3 +348,69 @@ def match_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("route") == "main", 1)).alias("main"),
         F.count(F.when(F.col("route") == "side", 1)).alias("side"),
     )
+
+
+# --- Reference SQL of the match jobs (plain windows, one key at a time) ---------------------
+
+_TOKENS_WITH_ARRIVAL = f"""
+SELECT x.*, w.arrival_ts FROM ({TOKENS_SQL}) x JOIN word_lines w ON w.seq = x.seq AND w.stream = x.stream
+"""
+
+COUNT_MATCH_SQL = f"""
+WITH t AS (SELECT *, count(*) OVER (PARTITION BY stream, word ORDER BY seq, pos ROWS UNBOUNDED PRECEDING) AS cnt
+           FROM ({_TOKENS_WITH_ARRIVAL})),
+g AS (SELECT *, CASE WHEN lag(arrival_ts) OVER w IS NULL
+                       OR arrival_ts - lag(arrival_ts) OVER w >= INTERVAL {TTL_SECONDS} SECONDS THEN 1 ELSE 0 END AS st
+      FROM t WINDOW w AS (PARTITION BY word, stream ORDER BY seq, pos)),
+r AS (SELECT *, sum(st) OVER (PARTITION BY word, stream ORDER BY seq, pos ROWS UNBOUNDED PRECEDING) AS run FROM g),
+o AS (SELECT *, sum(cnt) OVER (PARTITION BY word, stream, run ORDER BY seq, pos ROWS UNBOUNDED PRECEDING) AS own FROM r),
+x AS (SELECT *,
+        last_value(CASE WHEN stream = 'left' THEN {{'v': own, 't': arrival_ts}} END IGNORE NULLS)
+          OVER (PARTITION BY word ORDER BY seq, pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ll,
+        last_value(CASE WHEN stream = 'right' THEN {{'v': own, 't': arrival_ts}} END IGNORE NULLS)
+          OVER (PARTITION BY word ORDER BY seq, pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lr
+      FROM o),
+y AS (SELECT *, CASE WHEN stream = 'left' THEN lr ELSE ll END AS oth FROM x),
+z AS (SELECT *, oth IS NOT NULL AND arrival_ts - oth.t < INTERVAL {TTL_SECONDS} SECONDS AS live FROM y)
+SELECT word, stream, seq, pos, cnt, own AS own_total,
+       CASE WHEN live THEN oth.v END AS other_total,
+       CASE WHEN live THEN own + oth.v ELSE cnt END AS value,
+       CASE WHEN live THEN 'main' ELSE 'side' END AS route
+FROM z
+"""
+
+COUNT_MATCH_DEADLINE_SUMMARY_SQL = f"""
+WITH m AS ({COUNT_MATCH_SQL}),
+r AS (SELECT word, count(*) FILTER (WHERE route = 'main') AS main, count(*) FILTER (WHERE route = 'side') AS side
+      FROM m GROUP BY word),
+d AS (SELECT word, count(*) AS deadlines FROM ({PROCESSING_TIME_DEADLINES_SQL}) GROUP BY word)
+SELECT r.word, r.main, r.side, coalesce(d.deadlines, 0) AS deadlines FROM r LEFT JOIN d ON r.word = d.word
+"""
+
+MATCH_RATE_BY_HOUR_SQL = f"""
+WITH m AS ({COUNT_MATCH_SQL}),
+a AS (SELECT m.*, w.arrival_ts FROM m JOIN word_lines w ON w.seq = m.seq AND w.stream = m.stream)
+SELECT date_trunc('hour', arrival_ts) AS hour, stream, count(*) AS tokens,
+       count(*) FILTER (WHERE route = 'main') AS main, count(*) FILTER (WHERE route = 'side') AS side
+FROM a GROUP BY ALL
+"""
+
+TIME_MATCH_SQL = f"""
+WITH p AS ({PARSED_TIMED_SQL}),
+g AS (SELECT *, CASE WHEN lag(arrival_ts) OVER w IS NULL
+                       OR arrival_ts - lag(arrival_ts) OVER w >= INTERVAL {TTL_SECONDS} SECONDS THEN 1 ELSE 0 END AS st
+      FROM p WINDOW w AS (PARTITION BY key, stream ORDER BY seq)),
+r AS (SELECT *, sum(st) OVER (PARTITION BY key, stream ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run FROM g),
+o AS (SELECT *, sum(ts) OVER (PARTITION BY key, stream, run ORDER BY seq ROWS UNBOUNDED PRECEDING) AS own FROM r),
+x AS (SELECT *,
+        last_value(CASE WHEN stream = 'left' THEN {{'v': own, 't': arrival_ts}} END IGNORE NULLS)
+          OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ll,
+        last_value(CASE WHEN stream = 'right' THEN {{'v': own, 't': arrival_ts}} END IGNORE NULLS)
+          OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lr
+      FROM o),
+y AS (SELECT *, CASE WHEN stream = 'left' THEN lr ELSE ll END AS oth FROM x),
+z AS (SELECT *, oth IS NOT NULL AND arrival_ts - oth.t < INTERVAL {TTL_SECONDS} SECONDS AS live FROM y)
+SELECT key, stream, seq, ts, CAST(own AS BIGINT) AS own_total, CAST(CASE WHEN live THEN oth.v END AS BIGINT) AS other_total,
+       CASE WHEN live THEN 'main' ELSE 'side' END AS route
+FROM z
+"""

@@ -56,6 +56,11 @@ CASES = [
     (three_way.three_way_join_net, three_way.THREE_WAY_JOIN_NET_SQL),
     (three_way.three_way_join_as_of, three_way.THREE_WAY_JOIN_AS_OF_SQL),
     (three_way.interval_join_hour, three_way.INTERVAL_JOIN_HOUR_SQL),
+    (streams.count_match, streams.COUNT_MATCH_SQL),
+    (streams.count_match_deadline_summary, streams.COUNT_MATCH_DEADLINE_SUMMARY_SQL),
+    (streams.match_rate_by_hour, streams.MATCH_RATE_BY_HOUR_SQL),
+    (streams.time_match, streams.TIME_MATCH_SQL),
+    (enrich.enrich_first_arrival, enrich.ENRICH_FIRST_ARRIVAL_SQL),
 ]
 
 
