@@ -194,3 +194,32 @@ def first_arrival_stream(
         "ProcessingTime" if processing_time else "None",
     )
     return out.select(F.col("id").cast("int").alias("id"), "name", F.timestamp_micros("proctime_us").alias("proctime"))
+
+
+def event_deadline_stream(
+    left: DataFrame, right: DataFrame, offset_ms: int = 2000, delay_ms: int = 2000
+) -> DataFrame:
+    """Event-time deadlines of left records, emitted once both streams' watermarks pass them.
+
+    ``left`` and ``right`` are the parsed timed records of the two sockets, each
+    from its own source. Every record becomes a group keyed by its due time
+    ``ts + offset``; each stream carries its own watermark (``delay`` behind its
+    latest record), Spark moves the pair at the slower of the two, and a left
+    deadline is emitted once that passes it. Equal deadlines are one group.
+    Spark drops records already behind the watermark, so such late records set
+    no deadline here; ``plans.streams.event_time_deadlines`` keeps them.
+    """
+    from rillflow.functions.timefmt import millis_to_timestamp
+
+    def due(df: DataFrame, side: str) -> DataFrame:
+        out = df.select(
+            F.lit(side).alias("stream"), "key", (F.col("ts") + offset_ms).alias("due"),
+            millis_to_timestamp(F.col("ts") + offset_ms).alias("due_ts"),
+        )
+        return out.withWatermark("due_ts", f"{offset_ms + delay_ms} milliseconds")
+
+    both = due(left, "left").unionByName(due(right, "right"))
+    # The left-only test is an aggregate, so it cannot be pushed below the union,
+    # where it would prune the right stream and with it the right watermark.
+    fired = both.groupBy("key", "due", "due_ts").agg(F.max(F.col("stream") == "left").alias("_from_left"))
+    return fired.where("_from_left").select("key", "due")

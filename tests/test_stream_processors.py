@@ -77,3 +77,25 @@ def test_first_arrival_stream_equals_batch(spark, scratch_dir):
     _run_to_parquet(first_arrival_stream(f, m), out, os.path.join(scratch_dir, "ck"))
     got = spark.read.parquet(out)
     assert rows_of_spark(got) == rows_of_spark(enrich.enrich_first_arrival(spark, tables))
+
+
+def test_event_deadline_stream_fires_batch_deadlines(spark, scratch_dir):
+    from rillflow.streaming.processors import event_deadline_stream
+
+    tables = data_dir("sf0.01")
+    timed = load(spark, tables, "timed_lines")
+    sides = {}
+    for side in ("left", "right"):
+        src = os.path.join(scratch_dir, side)
+        _split_by_seq(timed.where(F.col("stream") == side), 4, src)
+        sides[side] = lines.parse_timed_lines(_stream(spark, "timed_lines", src))
+    out = os.path.join(scratch_dir, "out")
+    q = event_deadline_stream(sides["left"], sides["right"]).writeStream.outputMode("append").format("parquet").option("path", out).option(
+        "checkpointLocation", os.path.join(scratch_dir, "ck")
+    ).trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = set(rows_of_spark(spark.read.parquet(out)))
+    want = set(rows_of_spark(streams.event_time_deadlines(spark, tables)))
+    assert got <= want
+    # Only deadlines of records that were already behind the watermark are missing.
+    assert len(got) >= 0.9 * len(want)
