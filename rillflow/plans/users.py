@@ -171,7 +171,7 @@ WITH ch AS (SELECT DISTINCT ON (seq) * FROM user_changes WHERE commit_ts IS NOT
 SELECT CAST(timezone('UTC', commit_ts) AS DATE) AS day, count(*) AS changes,
        min(epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1000.0 AS min_delay_ms,
        max(epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1000.0 AS max_delay_ms,
-       avg(epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1000.0 AS avg_delay_ms
+       round(avg(epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1000.0, 3) AS avg_delay_ms
 FROM ch GROUP BY ALL
 """
 
@@ -179,7 +179,7 @@ FROM ch GROUP BY ALL
 def change_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of commit: how long committed changes took to reach the job (milliseconds).
 
-    Delays are exact to the microsecond. Snapshot reads have no commit time and
+    Delays are exact to the microsecond; the mean is rounded to it. Snapshot reads have no commit time and
     are left out; each change counts once.
     """
     ch = changefeed.distinct_changes(load(spark, tables_dir, "user_changes")).where(F.col("commit_ts").isNotNull())
@@ -188,5 +188,5 @@ def change_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("changes"),
         (F.min(delay_us) / 1000.0).alias("min_delay_ms"),
         (F.max(delay_us) / 1000.0).alias("max_delay_ms"),
-        (F.avg(delay_us) / 1000.0).alias("avg_delay_ms"),
+        F.round(F.avg(delay_us) / 1000.0, 3).alias("avg_delay_ms"),
     )
