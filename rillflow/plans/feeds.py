@@ -14,7 +14,7 @@ from rillflow.functions.jsonfields import json_int32_field, json_object, json_st
 from rillflow.sources import kafka, lines
 from rillflow.sources.tables import load
 
-# --- DuckDB fragments shared by the reference SQL below -------------------------------
+# --- DuckDB fragments shared by the SQL statements below ------------------------------
 
 # Distinct Kafka records of a topic table, with the value as text.
 _DISTINCT_RECORDS = """

@@ -350,7 +350,7 @@ def match_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL of the match jobs (plain windows, one key at a time) ---------------------
+# --- The match jobs stated in DuckDB SQL (plain windows, one key at a time) ---------------
 
 _TOKENS_WITH_ARRIVAL = f"""
 SELECT x.*, w.arrival_ts FROM ({TOKENS_SQL}) x JOIN word_lines w ON w.seq = x.seq AND w.stream = x.stream

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rillflow.sinks.fs import Files
 
-# Compaction target per file, as in the reference configuration: 128 KB.
+# Compaction target per file: 128 KB.
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024
 ROW_COLUMNS = ["name", "id"]
 PARTITION_COLUMNS = ["dt", "tim"]

@@ -66,6 +66,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, scale, query, sql):
+def test_matches_sql_statement(spark, scale, query, sql):
     tables = data_dir(scale)
     assert_same(rows_of_spark(query(spark, tables)), rows_of_duck(duck(tables), sql))
