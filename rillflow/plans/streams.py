@@ -72,15 +72,30 @@ def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_match_rows(tokens: DataFrame, ttl_seconds: int = TTL_SECONDS, chunk_size: int = SEQ_CHUNK) -> DataFrame:
-    """One row per token with its totals and route (``main`` or ``side``)."""
+    """One row per token with its totals and route (``main`` or ``side``).
+
+    A token's running count ``cnt`` rises by one per sighting of its word in
+    its stream, so the expiring total (the sum of ``cnt`` since the run began
+    at count ``c0``) is the arithmetic series ``(cnt + c0) * (cnt - c0 + 1) / 2``.
+    One scan gives ``cnt`` and the previous sighting's time, a second the count
+    at the run's start, a third the other stream's latest total.
+    """
     ttl_us = ttl_seconds * 1_000_000
     chunk = seq_chunk("seq", chunk_size)
-    counted = running_counts(tokens, chunk_size, materialize=True)
-    own = expiring_running_sum(
-        counted, ["stream", "word"], ["seq", "pos"], chunk, F.col("cnt"), "arrival_ts", ttl_us, "own_total",
+    keys, order = ["stream", "word"], ["seq", "pos"]
+    a = keyed_scan(
+        tokens, keys, order, chunk,
+        [Scan("cnt", "sum", F.lit(1).cast("long")), Scan("_prev_t", "last", F.col("arrival_ts"), inclusive=False)],
+        materialize=True,
+    )
+    starts = ~is_live(F.col("arrival_ts"), F.col("_prev_t"), ttl_us)
+    b = keyed_scan(
+        a.withColumn("_start", starts), keys, order, chunk,
+        [Scan("_c0", "last", F.when(F.col("_start"), F.col("cnt")))],
         materialize=True,
     )
-    other = other_stream_latest(own, ["word"], ["seq", "pos"], chunk, "stream", STREAMS, "own_total", "arrival_ts")
+    own = b.withColumn("own_total", ((F.col("cnt") + F.col("_c0")) * (F.col("cnt") - F.col("_c0") + 1) / 2).cast("long"))
+    other = other_stream_latest(own, ["word"], order, chunk, "stream", STREAMS, "own_total", "arrival_ts")
     live = is_live(F.col("arrival_ts"), F.col("_other_time"), ttl_us)
     return other.select(
         "word",
