@@ -31,7 +31,11 @@ def hourly_rows(actions: DataFrame) -> DataFrame:
 
 
 def watermark_of(actions: DataFrame, delay: str = WATERMARK_DELAY) -> Column:
-    """Final watermark of the decoded actions as a scalar: latest record time minus ``delay``."""
+    """Final watermark of the decoded actions as a scalar: latest record time minus ``delay``.
+
+    Copies of a record share its time, so callers pass actions decoded without
+    de-duplication: the maximum then needs no shuffle of the records.
+    """
     return actions.select(F.max("rowtime") - F.expr(delay)).scalar()
 
 
@@ -50,8 +54,9 @@ FROM d, w WHERE w.wm > date_trunc('hour', rowtime) + {COMMIT_DELAY}
 
 def ingest_hourly_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the hourly table that readers see: every kept record in a committed hour."""
-    actions = kafka.decode_behavior(load(spark, tables_dir, "behavior_log"))
-    wm = watermark_of(actions)
+    records = load(spark, tables_dir, "behavior_log")
+    actions = kafka.decode_behavior(records)
+    wm = watermark_of(kafka.decode_behavior(records, dedupe=False))
     rows = hourly_rows(actions)
     return rows.where(is_committed(F.date_trunc("hour", "rowtime"), wm)).select("name", "id", "dt", "tim")
 
@@ -65,12 +70,12 @@ FROM (SELECT date_trunc('hour', rowtime) AS h, count(*) AS n FROM d GROUP BY 1)
 """
 
 
-def partition_status(actions: DataFrame, commit_delay: str = COMMIT_DELAY) -> DataFrame:
+def partition_status(actions: DataFrame, watermark: Column, commit_delay: str = COMMIT_DELAY) -> DataFrame:
     """One row per hour holding kept records: ``dt, tim, partition_time, rows, committed``."""
     hours = actions.groupBy(F.date_trunc("hour", "rowtime").alias("partition_time")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max("rowtime").alias("_latest")
+        F.count(F.lit(1)).alias("rows")
     )
-    wm = hours.select(F.max("_latest") - F.expr(WATERMARK_DELAY)).scalar()
+    wm = watermark
     dt, tim = hour_partition_columns(F.col("partition_time"))
     return hours.select(
         dt, tim, "partition_time", "rows", is_committed(F.col("partition_time"), wm, commit_delay).alias("committed")
@@ -79,7 +84,10 @@ def partition_status(actions: DataFrame, commit_delay: str = COMMIT_DELAY) -> Da
 
 def partition_commit_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hour partition of the ingest table with its row count and commit state."""
-    return partition_status(kafka.decode_behavior(load(spark, tables_dir, "behavior_log")))
+    records = load(spark, tables_dir, "behavior_log")
+    return partition_status(
+        kafka.decode_behavior(records), watermark_of(kafka.decode_behavior(records, dedupe=False))
+    )
 
 
 HOURLY_ACTION_COUNTS_SQL = f"""

@@ -165,10 +165,18 @@ def routed_windows(
     size_ms: int = WINDOW_MS,
     delay_ms: int = WATERMARK_DELAY_MS,
     side_key: int = SIDE_OUTPUT_KEY,
+    all_orders: DataFrame | None = None,
 ) -> DataFrame:
-    """Closed windows of kept orders with their route (``main`` or ``side``)."""
+    """Closed windows of kept orders with their route (``main`` or ``side``).
+
+    The final watermark is the largest order time of ``all_orders`` (default
+    ``orders_df``); copies of a record do not change it, so callers may pass
+    orders parsed without de-duplication and save a shuffle.
+    """
     w = with_arrival_watermark(orders_df, delay_ms)
-    final_wm = orders_df.select(F.max("orderTime") - F.lit(delay_ms)).scalar()
+    final_wm = (orders_df if all_orders is None else all_orders).select(
+        F.max("orderTime") - F.lit(delay_ms)
+    ).scalar()
     ws = window_start_ms(F.col("orderTime"), size_ms)
     kept = w.where(~_is_late(size_ms))
     agg = kept.groupBy("orderId", ws.alias("_ws")).agg(
@@ -187,7 +195,8 @@ def routed_windows(
 
 def window_orders_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window job output: closed 5-second windows per key, key 123 routed to the side output."""
-    return routed_windows(orders(spark, tables_dir))
+    records = load(spark, tables_dir, "order_csv")
+    return routed_windows(kafka.parse_order_lines(records), all_orders=kafka.parse_order_lines(records, dedupe=False))
 
 
 def window_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,4 +205,4 @@ def window_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     The streaming job's checkpoints make replayed batches idempotent, so its
     final outputs equal ``window_orders_route``.
     """
-    return routed_windows(orders(spark, tables_dir))
+    return window_orders_route(spark, tables_dir)
