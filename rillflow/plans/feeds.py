@@ -165,6 +165,13 @@ def order_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kafka.order_line_rejects(load(spark, tables_dir, "order_csv"))
 
 
+ENCODED_ORDERS_SQL = f"""
+SELECT encode(CAST(orderId AS VARCHAR)) AS key,
+       encode(to_json({{'orderId': orderId, 'orderTime': orderTime, 'goodId': goodId}})) AS value
+FROM ({PARSED_ORDERS_SQL})
+"""
+
+
 def encode_orders_to_kafka(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed orders as Kafka records keyed by order id with a JSON value.
 

@@ -22,6 +22,7 @@ CASES = [
     (feeds.decode_order_feed, feeds.DECODED_ORDERS_SQL),
     (feeds.order_feed_rejects, feeds.ORDER_FEED_REJECTS_SQL),
     (feeds.parse_order_csv, feeds.PARSED_ORDERS_SQL),
+    (feeds.encode_orders_to_kafka, feeds.ENCODED_ORDERS_SQL),
     (feeds.order_csv_rejects, feeds.ORDER_CSV_REJECTS_SQL),
     (feeds.parse_fact_lines, feeds.PARSED_FACTS_SQL),
     (feeds.parse_link_lines, feeds.PARSED_LINKS_SQL),
