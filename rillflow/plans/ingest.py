@@ -308,6 +308,28 @@ def commit_events(actions: DataFrame, offsets_per_batch: int = OFFSETS_PER_BATCH
     return ev.select("batch_id", dt, tim, F.col("h").alias("partition_time"), "rows", total.alias("total_rows"), "kind")
 
 
+PARTITION_COMMIT_EVENTS_SQL = f"""
+WITH d AS ({DECODED_BEHAVIOR_SQL}),
+x AS (SELECT *, CAST(floor("offset" / {OFFSETS_PER_BATCH}) AS BIGINT) AS b, date_trunc('hour', rowtime) AS h FROM d),
+phb AS (SELECT h, b, count(*) AS n FROM x GROUP BY ALL),
+bw AS (SELECT b, max(max(rowtime)) OVER (ORDER BY b ROWS UNBOUNDED PRECEDING) - {WATERMARK_DELAY} AS wm
+       FROM x GROUP BY b),
+hours AS (SELECT h, min(b) AS first_b FROM phb GROUP BY h),
+passed AS (SELECT hours.h, hours.first_b,
+                  (SELECT min(bw.b) FROM bw WHERE bw.wm > hours.h + {COMMIT_DELAY}) AS pass_b FROM hours),
+c0 AS (SELECT h, greatest(first_b, pass_b) AS c0 FROM passed WHERE pass_b IS NOT NULL),
+ev AS (
+  SELECT c0.c0 AS batch_id, c0.h, sum(phb.n) AS rows, 'commit' AS kind
+  FROM phb JOIN c0 ON phb.h = c0.h WHERE phb.b <= c0.c0 GROUP BY c0.c0, c0.h
+  UNION ALL
+  SELECT phb.b, phb.h, phb.n, 'recommit' FROM phb JOIN c0 ON phb.h = c0.h WHERE phb.b > c0.c0
+)
+SELECT batch_id, strftime(h, '%Y-%m-%d') AS dt, strftime(h, '%H') AS tim, h AS partition_time, rows,
+       sum(rows) OVER (PARTITION BY h ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS total_rows, kind
+FROM ev
+"""
+
+
 def partition_commit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits and re-commits of hour partitions, batch by batch, over the behavior topic."""
     return commit_events(kafka.decode_behavior(load(spark, tables_dir, "behavior_log")))

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.plans.feeds import DECODED_ORDERS_SQL, PARSED_LINKS_SQL
-from rillflow.plans.users import DEFAULT_AS_OF_LOOKBACK, USER_SNAPSHOT_AS_OF_SQL, USER_SNAPSHOT_SQL, default_as_of
+from rillflow.plans.users import (
+    _MESSAGES,
+    DEFAULT_AS_OF_LOOKBACK,
+    USER_SNAPSHOT_AS_OF_SQL,
+    USER_SNAPSHOT_SQL,
+    default_as_of,
+)
 from rillflow.sources import changefeed, kafka, lines
 from rillflow.sources.tables import load
 
@@ -118,6 +124,21 @@ def change_stream(
     return out.where(F.col("weight") != 0).withColumn("is_add", F.col("weight") > 0)
 
 
+THREE_WAY_CHANGE_STREAM_SQL = f"""
+{_MESSAGES},
+l AS (SELECT userId, orderId, date_trunc('minute', arrival_ts) AS b, count(*) AS n
+      FROM ({PARSED_LINKS_SQL}) GROUP BY ALL),
+u AS (SELECT id, name, date_trunc('minute', arrival_ts) AS b, sum(weight) AS w
+      FROM msgs WHERE id IS NOT NULL GROUP BY ALL HAVING sum(weight) <> 0),
+o AS (SELECT id, orderName, date_trunc('minute', rowtime) AS b, count(*) AS n
+      FROM ({DECODED_ORDERS_SQL}) WHERE id IS NOT NULL GROUP BY ALL),
+j AS (SELECT greatest(l.b, u.b, o.b) AS batch_start, l.userId, l.orderId, u.name, o.orderName,
+             sum(l.n * u.w * o.n) AS weight
+      FROM l JOIN u ON l.userId = u.id JOIN o ON l.orderId = o.id GROUP BY ALL)
+SELECT batch_start, userId, orderId, name, orderName, weight, weight > 0 AS is_add FROM j WHERE weight <> 0
+"""
+
+
 def three_way_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The add and retract messages of the Three-way job, per one-minute batch."""
     links = lines.parse_link_lines(load(spark, tables_dir, "link_lines"))

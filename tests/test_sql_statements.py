@@ -57,6 +57,8 @@ CASES = [
     (three_way.three_way_join_net, three_way.THREE_WAY_JOIN_NET_SQL),
     (three_way.three_way_join_as_of, three_way.THREE_WAY_JOIN_AS_OF_SQL),
     (three_way.interval_join_hour, three_way.INTERVAL_JOIN_HOUR_SQL),
+    (three_way.three_way_change_stream, three_way.THREE_WAY_CHANGE_STREAM_SQL),
+    (ingest.partition_commit_events, ingest.PARTITION_COMMIT_EVENTS_SQL),
     (streams.count_match, streams.COUNT_MATCH_SQL),
     (streams.count_match_deadline_summary, streams.COUNT_MATCH_DEADLINE_SUMMARY_SQL),
     (streams.match_rate_by_hour, streams.MATCH_RATE_BY_HOUR_SQL),
