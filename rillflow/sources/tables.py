@@ -40,11 +40,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read input ``name`` from ``tables_dir`` with its declared schema."""
+    """Read input ``name`` from ``tables_dir`` with its declared schema.
+
+    A table stored in fewer splits than the cluster has cores (one small file)
+    would keep decoding and parsing on a few cores; it is spread round-robin
+    first. Large tables, with many splits, are read as they are.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def load_stream(
