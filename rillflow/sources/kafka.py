@@ -216,14 +216,23 @@ def write_kafka(
 
 
 def read_kafka(
-    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A live Kafka topic as a stream of records with the dump's columns."""
-    return (
+    """A live Kafka topic as a stream of records with the dump's columns.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog is read in
+    batches of known size rather than all at once after a restart.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
-        .select("key", "value", "topic", "partition", "offset", "timestamp")
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
