@@ -8,8 +8,8 @@ Layout under the table root::
 
 Readers go through the catalog, which lists only published partitions, each
 pointing at one version directory. Publishing writes the new version's files
-and success marker first and then moves the catalog entry, so a reader sees
-the old or the new files of a partition, never both or neither. A Kafka dump
+first, then moves the catalog entry, then writes the success marker, so a
+reader sees the old or the new files of a partition, never both or neither. A Kafka dump
 may repeat a record; copies always fall into the same hour, so compaction
 keeps one row per ``(topic, partition, offset)`` and repeats never reach the
 table. Every step of a micro-batch is keyed by its batch id, which makes a
@@ -171,11 +171,14 @@ class HourlyTable:
             dt, tim = part.split("/")
             version = f"{out}/dt={dt}/tim={tim}"
             self.files.mkdirs(version)
-            self.files.touch(f"{version}/_SUCCESS")
             published[part] = version
         if register:
+            # Catalog first, then the success marker in each partition. A failure in
+            # between leaves the batch unlogged, so its replay registers and marks again.
             known = {f"dt={p.split('/')[0]}/tim={p.split('/')[1]}" for p in previous}
             self._register(published, known)
+        for version in published.values():
+            self.files.touch(f"{version}/_SUCCESS")
         return published
 
     def write_batch(

@@ -97,13 +97,13 @@ def decode_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def json_rejects(records: DataFrame) -> DataFrame:
+def json_rejects(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct records that the JSON decoders skip, with the reason and the raw text.
 
     ``reason`` is ``null_value`` for tombstones and ``not_object`` for empty
     text, invalid JSON or JSON that is not an object.
     """
-    d = _with_object(distinct_records(records)).where(F.col("_obj").isNull())
+    d = _with_object(distinct_records(records) if dedupe else records).where(F.col("_obj").isNull())
     return d.select(
         "partition",
         "offset",

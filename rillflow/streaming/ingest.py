@@ -37,6 +37,15 @@ def ingest_rows(records: DataFrame) -> DataFrame:
     return actions.select("name", "id", dt, tim, "rowtime", "topic", "partition", "offset")
 
 
+def start_quarantine(records: DataFrame, path: str, checkpoint_location: str, available_now: bool = False):
+    """Keep the records the decoder skips (tombstones, text that is not one JSON object) in ``path``."""
+    writer = (
+        kafka.json_rejects(records, dedupe=False).writeStream.format("parquet")
+        .option("path", path).option("checkpointLocation", checkpoint_location)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_ingest(
     records: DataFrame,
     table: HourlyTable,
@@ -44,7 +53,10 @@ def start_ingest(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest query from a stream of Kafka records into ``table``."""
+    """Start the ingest query from a stream of Kafka records into ``table``.
+
+    ``start_quarantine`` keeps the skipped records in a table of their own.
+    """
     table.create_if_missing()
     rows = ingest_rows(records)
 

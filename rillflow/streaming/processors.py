@@ -223,3 +223,52 @@ def event_deadline_stream(
     # where it would prune the right stream and with it the right watermark.
     fired = both.groupBy("key", "due", "due_ts").agg(F.max(F.col("stream") == "left").alias("_from_left"))
     return fired.where("_from_left").select("key", "due")
+
+
+def _split_routes(batch: DataFrame, batch_id: int, paths: dict[str, str]) -> None:
+    batch.persist()
+    try:
+        for route, path in paths.items():
+            batch.where(F.col("route") == route).drop("route").write.mode("overwrite").parquet(
+                f"{path}/batch={batch_id}"
+            )
+    finally:
+        batch.unpersist()
+
+
+def start_count_match(
+    word_lines: DataFrame, main_path: str, side_path: str, checkpoint_location: str,
+    ttl_seconds: int = 60, available_now: bool = False, timers: bool = False,
+):
+    """Run Count-match on a stream of word lines, writing main and side rows to separate outputs.
+
+    Each batch's rows go under its batch id, so a replayed batch replaces its own output.
+    """
+    from rillflow.sources.lines import tokenize
+
+    rows = count_match_stream(tokenize(word_lines), ttl_seconds, timers=timers)
+    writer = rows.writeStream.foreachBatch(
+        lambda b, i: _split_routes(b, i, {"main": main_path, "side": side_path})
+    ).option("checkpointLocation", checkpoint_location)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_time_match(
+    timed_lines: DataFrame, main_path: str, side_path: str, rejects_path: str, checkpoint_location: str,
+    ttl_seconds: int = 60, available_now: bool = False,
+):
+    """Run Time-match on a stream of timed lines: main, side and unparsable lines to three outputs."""
+    from rillflow.sources.lines import _timed_fields, parse_timed_lines
+
+    rows = time_match_stream(parse_timed_lines(timed_lines), ttl_seconds)
+    main = rows.writeStream.foreachBatch(
+        lambda b, i: _split_routes(b, i, {"main": main_path, "side": side_path})
+    ).option("checkpointLocation", f"{checkpoint_location}/match")
+    rejects = (
+        _timed_fields(timed_lines).where(~F.col("_ok")).select("stream", "seq", "line")
+        .writeStream.format("parquet").option("path", rejects_path)
+        .option("checkpointLocation", f"{checkpoint_location}/rejects")
+    )
+    if available_now:
+        main, rejects = main.trigger(availableNow=True), rejects.trigger(availableNow=True)
+    return main.start(), rejects.start()

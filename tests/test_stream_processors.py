@@ -99,3 +99,23 @@ def test_event_deadline_stream_fires_batch_deadlines(spark, scratch_dir):
     assert got <= want
     # Only deadlines of records that were already behind the watermark are missing.
     assert len(got) >= 0.9 * len(want)
+
+
+def test_time_match_job_writes_separate_outputs(spark, scratch_dir):
+    from rillflow.streaming.processors import start_time_match
+
+    tables = data_dir("sf0.01")
+    src = os.path.join(scratch_dir, "src")
+    _split_by_seq(load(spark, tables, "timed_lines"), 2, src)
+    paths = {k: os.path.join(scratch_dir, k) for k in ("main", "side", "rejects")}
+    for q in start_time_match(_stream(spark, "timed_lines", src), paths["main"], paths["side"], paths["rejects"],
+                              os.path.join(scratch_dir, "ck"), available_now=True):
+        q.awaitTermination()
+    want = streams.time_match(spark, tables)
+    for route in ("main", "side"):
+        got = spark.read.option("basePath", paths[route]).parquet(f"{paths[route]}/batch=*").drop("batch")
+        assert rows_of_spark(got.select(*[c for c in want.columns if c != "route"])) == rows_of_spark(
+            want.where(F.col("route") == route).drop("route")
+        )
+    timed = load(spark, tables, "timed_lines")
+    assert spark.read.parquet(paths["rejects"]).count() == timed.count() - lines.parse_timed_lines(timed).count()
