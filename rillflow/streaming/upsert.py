@@ -64,3 +64,20 @@ def start_name_upsert(records: DataFrame, table: KeyedTable, checkpoint_location
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_name_history(changes: DataFrame, table, checkpoint_location: str, available_now: bool = False) -> StreamingQuery:
+    """Keep a ``sinks.history_table.HistoryTable`` of user names in step with the change feed.
+
+    Changes must reach the stream in ``seq`` order; a change delivered twice in one
+    batch counts once.
+    """
+    msgs = changefeed.signed_changes(changes.dropDuplicates(["seq"]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id)
+
+    writer = msgs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_location)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

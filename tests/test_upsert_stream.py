@@ -57,3 +57,17 @@ def test_name_upsert_equals_last_write(spark, scratch_dir):
     q = start_name_upsert(_stream(spark, "behavior_log", src), table, os.path.join(scratch_dir, "ck"), available_now=True)
     q.awaitTermination()
     assert rows_of_spark(table.read()) == rows_of_spark(ingest.upsert_latest_id_by_name(spark, tables))
+
+
+def test_name_history_stream_equals_batch(spark, scratch_dir):
+    from rillflow.sinks.history_table import HistoryTable
+    from rillflow.streaming.upsert import start_name_history
+
+    tables = data_dir("sf0.01")
+    changes = load(spark, tables, "user_changes")
+    src = os.path.join(scratch_dir, "src")
+    _split(changes, "seq", 4, src)
+    table = HistoryTable(spark, os.path.join(scratch_dir, "history"))
+    q = start_name_history(_stream(spark, "user_changes", src), table, os.path.join(scratch_dir, "ck"), available_now=True)
+    q.awaitTermination()
+    assert rows_of_spark(table.read()) == rows_of_spark(users.user_name_validity(spark, tables))
