@@ -148,7 +148,14 @@ class FirstArrival(StatefulProcessor):
 
 
 def count_match_stream(tokens: DataFrame, ttl_seconds: int = 60, timers: bool = False) -> DataFrame:
-    """Count-match over a stream of tokens (``stream, seq, pos, word, arrival_ts``)."""
+    """Count-match over a stream of tokens (``stream, seq, pos, word, arrival_ts``).
+
+    With ``timers`` the query runs in processing-time mode, registers a deadline
+    60 s after each left token and lets the state store drop idle words; use it
+    on a live stream with a processing-time trigger. A bounded replay
+    (``availableNow``) keeps running empty batches in that mode, so replays run
+    without timers; ``plans.streams.processing_time_deadlines`` lists the deadlines.
+    """
     rows = tokens.select(
         "word", "stream", "seq", "pos", F.lit(0).cast("long").alias("value"),
         F.unix_micros("arrival_ts").alias("arrival_us"),
