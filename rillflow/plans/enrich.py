@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rillflow.operators.matching import first_arrival_matches
 from rillflow.operators.scan import TIME_CHUNK_SECONDS, Scan, keyed_scan, time_chunk
 from rillflow.plans.feeds import DECODED_BEHAVIOR_SQL, PARSED_FACTS_SQL
-from rillflow.plans.users import _MESSAGES
+from rillflow.plans.users import SIGNED_MESSAGES_CTE
 from rillflow.sources import changefeed, kafka, lines
 from rillflow.sources.tables import load
 
@@ -67,7 +67,7 @@ def first_arrival(facts: DataFrame, messages: DataFrame, ttl_seconds: int = TTL_
 
 
 ENRICH_FIRST_ARRIVAL_SQL = f"""
-{_MESSAGES},
+{SIGNED_MESSAGES_CTE},
 f AS ({PARSED_FACTS_SQL}),
 ev AS (
   SELECT CAST(id AS BIGINT) AS id, 'fact' AS kind, CAST(NULL AS VARCHAR) AS name, arrival_ts AS t,
@@ -101,7 +101,7 @@ def enrich_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Windowed joins --------------------------------------------------------------------------
 
 ENRICH_WINDOW_JOIN_DAY_SQL = f"""
-{_MESSAGES}
+{SIGNED_MESSAGES_CTE}
 SELECT CAST(m.id AS INTEGER) AS id, date_trunc('day', m.arrival_ts) AS window_start, m.name, m.weight > 0 AS is_add,
        m.arrival_ts AS msg_ts, f.payload, f.seq AS fact_seq
 FROM msgs m JOIN ({PARSED_FACTS_SQL}) f
@@ -135,7 +135,7 @@ def enrich_window_join_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 COGROUP_USER_FACTS_DAY_SQL = f"""
-{_MESSAGES},
+{SIGNED_MESSAGES_CTE},
 mg AS (SELECT id, date_trunc('day', arrival_ts) AS ws, list(name ORDER BY seq, weight) AS names
        FROM msgs WHERE id IS NOT NULL GROUP BY ALL),
 fg AS (SELECT CAST(id AS BIGINT) AS id, date_trunc('day', arrival_ts) AS ws, list(payload ORDER BY seq) AS payloads
@@ -174,7 +174,7 @@ def cogroup_user_facts_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 GLOBAL_KEY_JOIN_SQL = f"""
-{_MESSAGES}
+{SIGNED_MESSAGES_CTE}
 SELECT m.id, m.name, m.weight > 0 AS is_add, m.seq AS msg_seq, f.seq AS fact_seq, f.payload
 FROM msgs m JOIN ({PARSED_FACTS_SQL}) f ON m.id = f.id
 """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillflow.plans.feeds import DECODED_ORDERS_SQL, PARSED_LINKS_SQL
 from rillflow.plans.users import (
-    _MESSAGES,
+    SIGNED_MESSAGES_CTE,
     DEFAULT_AS_OF_LOOKBACK,
     USER_SNAPSHOT_AS_OF_SQL,
     USER_SNAPSHOT_SQL,
@@ -125,7 +125,7 @@ def change_stream(
 
 
 THREE_WAY_CHANGE_STREAM_SQL = f"""
-{_MESSAGES},
+{SIGNED_MESSAGES_CTE},
 l AS (SELECT userId, orderId, date_trunc('minute', arrival_ts) AS b, count(*) AS n
       FROM ({PARSED_LINKS_SQL}) GROUP BY ALL),
 u AS (SELECT id, name, date_trunc('minute', arrival_ts) AS b, sum(weight) AS w
@@ -149,9 +149,9 @@ def three_way_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Three-way job's side output: link lines that do not parse."""
-    from rillflow.sources.lines import _link_fields
+    from rillflow.sources.lines import link_fields
 
-    return _link_fields(load(spark, tables_dir, "link_lines")).where(~F.col("_ok")).select("seq", "line")
+    return link_fields(load(spark, tables_dir, "link_lines")).where(~F.col("_ok")).select("seq", "line")
 
 
 # --- Interval join of order records and links -----------------------------------------------

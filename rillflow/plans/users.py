@@ -17,8 +17,8 @@ from rillflow.sources.tables import load
 # How far before the latest change the default point-in-time view is taken.
 DEFAULT_AS_OF_LOOKBACK = "INTERVAL 7 DAYS"
 
-# Distinct changes and the messages they carry.
-_MESSAGES = """
+# DuckDB common table expressions: distinct changes (ch) and the signed messages they carry (msgs).
+SIGNED_MESSAGES_CTE = """
 WITH ch AS (SELECT DISTINCT ON (seq) * FROM user_changes),
 msgs AS (
   SELECT seq, op, after.id AS id, after.name AS name, 1 AS weight, commit_ts, arrival_ts
@@ -36,7 +36,7 @@ msgs AS (
 """
 
 USER_SIGNED_CHANGES_SQL = f"""
-{_MESSAGES}
+{SIGNED_MESSAGES_CTE}
 SELECT seq, op, id, name, CAST(weight AS INTEGER) AS weight, weight > 0 AS is_add, commit_ts, arrival_ts
 FROM msgs
 """
@@ -152,7 +152,7 @@ def daily_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 USER_NAME_VALIDITY_SQL = f"""
-{_MESSAGES}
+{SIGNED_MESSAGES_CTE}
 SELECT id, name, from_seq, valid_from, valid_to FROM (
   SELECT id, name, seq AS from_seq, arrival_ts AS valid_from, weight,
          lead(arrival_ts) OVER (PARTITION BY id ORDER BY seq, weight) AS valid_to

@@ -16,7 +16,8 @@ from rillflow.functions.text import split_fields, strict_int
 from rillflow.functions.timefmt import millis_to_timestamp
 
 
-def _fact_fields(lines: DataFrame) -> DataFrame:
+def fact_fields(lines: DataFrame) -> DataFrame:
+    """Fact lines with their parsed fields and ``_ok`` telling whether the line parses."""
     f = split_fields("line")
     return lines.select(
         "*",
@@ -27,10 +28,11 @@ def _fact_fields(lines: DataFrame) -> DataFrame:
 
 def parse_fact_lines(lines: DataFrame) -> DataFrame:
     """``id,payload`` lines: ``id, payload, seq, arrival_ts``. Further fields are ignored."""
-    return _fact_fields(lines).where("_ok").select("id", "payload", "seq", "arrival_ts")
+    return fact_fields(lines).where("_ok").select("id", "payload", "seq", "arrival_ts")
 
 
-def _link_fields(lines: DataFrame) -> DataFrame:
+def link_fields(lines: DataFrame) -> DataFrame:
+    """Link lines with their parsed fields and ``_ok`` telling whether the line parses."""
     f = split_fields("line")
     return lines.select(
         "*",
@@ -44,13 +46,14 @@ def parse_link_lines(lines: DataFrame, view_name: str | None = None) -> DataFram
 
     With ``view_name`` the rows are also registered as a temporary view for SQL.
     """
-    out = _link_fields(lines).where("_ok").select("userId", "orderId", "seq", "arrival_ts")
+    out = link_fields(lines).where("_ok").select("userId", "orderId", "seq", "arrival_ts")
     if view_name:
         out.createOrReplaceTempView(view_name)
     return out
 
 
-def _timed_fields(lines: DataFrame) -> DataFrame:
+def timed_fields(lines: DataFrame) -> DataFrame:
+    """Timed lines with their parsed fields and ``_ok`` telling whether the line parses."""
     f = split_fields("line")
     return lines.select(
         "*",
@@ -62,7 +65,7 @@ def _timed_fields(lines: DataFrame) -> DataFrame:
 def parse_timed_lines(lines: DataFrame) -> DataFrame:
     """``key,epochMillis`` lines of two sockets: ``stream, seq, key, ts, event_time, arrival_ts``."""
     return (
-        _timed_fields(lines)
+        timed_fields(lines)
         .where("_ok")
         .select(
             "stream",
@@ -78,9 +81,9 @@ def parse_timed_lines(lines: DataFrame) -> DataFrame:
 def line_rejects(fact_lines: DataFrame, link_lines: DataFrame, timed_lines: DataFrame) -> DataFrame:
     """Lines of the three captures that do not parse: ``source, seq, line``."""
     parts = [
-        _fact_fields(fact_lines).where(~F.col("_ok")).select(F.lit("fact_lines").alias("source"), "seq", "line"),
-        _link_fields(link_lines).where(~F.col("_ok")).select(F.lit("link_lines").alias("source"), "seq", "line"),
-        _timed_fields(timed_lines).where(~F.col("_ok")).select(F.lit("timed_lines").alias("source"), "seq", "line"),
+        fact_fields(fact_lines).where(~F.col("_ok")).select(F.lit("fact_lines").alias("source"), "seq", "line"),
+        link_fields(link_lines).where(~F.col("_ok")).select(F.lit("link_lines").alias("source"), "seq", "line"),
+        timed_fields(timed_lines).where(~F.col("_ok")).select(F.lit("timed_lines").alias("source"), "seq", "line"),
     ]
     out = parts[0]
     for p in parts[1:]:

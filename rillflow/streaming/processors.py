@@ -265,14 +265,14 @@ def start_time_match(
     ttl_seconds: int = 60, available_now: bool = False,
 ):
     """Run Time-match on a stream of timed lines: main, side and unparsable lines to three outputs."""
-    from rillflow.sources.lines import _timed_fields, parse_timed_lines
+    from rillflow.sources.lines import timed_fields, parse_timed_lines
 
     rows = time_match_stream(parse_timed_lines(timed_lines), ttl_seconds)
     main = rows.writeStream.foreachBatch(
         lambda b, i: _split_routes(b, i, {"main": main_path, "side": side_path})
     ).option("checkpointLocation", f"{checkpoint_location}/match")
     rejects = (
-        _timed_fields(timed_lines).where(~F.col("_ok")).select("stream", "seq", "line")
+        timed_fields(timed_lines).where(~F.col("_ok")).select("stream", "seq", "line")
         .writeStream.format("parquet").option("path", rejects_path)
         .option("checkpointLocation", f"{checkpoint_location}/rejects")
     )

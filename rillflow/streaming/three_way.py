@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillflow.sources import changefeed, kafka, lines
-from rillflow.sources.lines import _link_fields
+from rillflow.sources.lines import link_fields
 
 
 def signed_join(link_lines: DataFrame, changes: DataFrame, order_records: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def start_three_way(
     joined = signed_join(link_lines, changes_once, order_records)
     main = joined.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint_location}/main")
     rejects = (
-        _link_fields(link_lines).where(~F.col("_ok")).select("seq", "line")
+        link_fields(link_lines).where(~F.col("_ok")).select("seq", "line")
         .writeStream.format("parquet").option("path", rejects_path)
         .option("checkpointLocation", f"{checkpoint_location}/rejects")
     )
