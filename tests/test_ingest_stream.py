@@ -89,3 +89,17 @@ def test_ingest_stream_restart_equals_batch(spark, scratch_dir):
         predicted.setdefault(r.batch_id, set()).add(f"{r.dt}/{r.tim}")
     for h in history:
         assert set(h["committed_now"]) == predicted.get(h["batch_id"], set())
+
+
+def test_quarantine_stream_keeps_skipped_records(spark, scratch_dir):
+    from rillflow.plans import feeds
+    from rillflow.streaming.ingest import start_quarantine
+
+    tables = data_dir("odd")
+    src = os.path.join(scratch_dir, "src")
+    load(spark, tables, "behavior_log").coalesce(1).write.parquet(src)
+    stream = spark.readStream.schema(SCHEMAS["behavior_log"]).parquet(src)
+    out = os.path.join(scratch_dir, "quarantine")
+    start_quarantine(stream, out, os.path.join(scratch_dir, "ck"), available_now=True).awaitTermination()
+    got = spark.read.parquet(out).dropDuplicates(["partition", "offset"])
+    assert rows_of_spark(got) == rows_of_spark(feeds.behavior_rejects(spark, tables))
