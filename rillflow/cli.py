@@ -42,7 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     queries = available()
     if args.command == "list":
         for name, fn in queries.items():
-            print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
+            doc = (fn.__doc__ or "").strip().splitlines()
+            print(f"{name}: {doc[0] if doc else ''}")
         return 0
     if args.query not in queries:
         parser.error(f"unknown query {args.query!r}; see 'rillflow list'")

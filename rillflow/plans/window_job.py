@@ -30,7 +30,7 @@ def window_start_ms(order_time: Column, size_ms: int = WINDOW_MS) -> Column:
     return order_time - F.pmod(order_time, F.lit(size_ms))
 
 
-def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kafka.parse_order_lines(load(spark, tables_dir, "order_csv"))
 
 
@@ -65,7 +65,7 @@ def window_aggregates(orders_df: DataFrame, size_ms: int = WINDOW_MS) -> DataFra
 
 def order_window_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the keyed 5-second windows: every window's size and time range."""
-    return window_aggregates(orders(spark, tables_dir))
+    return window_aggregates(_orders(spark, tables_dir))
 
 
 ORDER_WINDOW_LISTS_SQL = f"""
@@ -94,7 +94,7 @@ def window_lists(orders_df: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 
 def order_window_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders of each key and 5-second window collected into one list sorted by time, then good."""
-    return window_lists(orders(spark, tables_dir))
+    return window_lists(_orders(spark, tables_dir))
 
 
 def with_arrival_watermark(
@@ -141,7 +141,7 @@ def late_orders(orders_df: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int =
 
 def late_orders_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders the Window job drops as late."""
-    return late_orders(orders(spark, tables_dir))
+    return late_orders(_orders(spark, tables_dir))
 
 
 WINDOW_ORDERS_ROUTE_SQL = f"""
