@@ -103,3 +103,27 @@ def test_quarantine_stream_keeps_skipped_records(spark, scratch_dir):
     start_quarantine(stream, out, os.path.join(scratch_dir, "ck"), available_now=True).awaitTermination()
     got = spark.read.parquet(out).dropDuplicates(["partition", "offset"])
     assert rows_of_spark(got) == rows_of_spark(feeds.behavior_rejects(spark, tables))
+
+
+def test_compaction_sizes_files_to_the_target(spark, scratch_dir):
+    import math
+
+    from rillflow.streaming.ingest import ingest_rows
+
+    tables = data_dir("sf0.01")
+    table = HourlyTable(spark, "hourly_compaction", os.path.join(scratch_dir, "table"), target_file_bytes=4096)
+    table.create_if_missing()
+    rows = ingest_rows(load(spark, tables, "behavior_log"))
+    entry = table.write_batch(rows, 0)
+    staged = os.path.join(scratch_dir, "table", "_staging", "batch=0")
+    multi = 0
+    for part, version in entry["published"].items():
+        dt_, tim = part.split("/")
+        src = os.path.join(staged, f"dt={dt_}", f"tim={tim}")
+        size = sum(os.path.getsize(os.path.join(src, f)) for f in os.listdir(src) if f.endswith(".parquet"))
+        files = [f for f in os.listdir(version.replace("file:", "")) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= max(1, math.ceil(size / 4096))
+        multi += len(files) > 1
+    assert multi > 0, "partitions larger than the target are split into several files"
+    got = rows_of_spark(table.read().select("name", "id", "dt", "tim"))
+    assert got == rows_of_spark(ingest.ingest_hourly_partitions(spark, tables))
