@@ -46,6 +46,13 @@ def _run(spark, src, out, ck):
 def test_window_job_restart_equals_uninterrupted(spark, scratch_dir):
     # Batches are cut by input files alone, so a restart can reproduce them.
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        _restart_equals_uninterrupted(spark, scratch_dir)
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+
+
+def _restart_equals_uninterrupted(spark, scratch_dir):
     tables = data_dir("sf0.01")
     files = _parts(spark, tables, os.path.join(scratch_dir, "parts"), 4)
 
@@ -74,7 +81,6 @@ def test_window_job_restart_equals_uninterrupted(spark, scratch_dir):
         assert len(got) > 0
     side = read_output(spark, f"{once}/out/side")
     assert side.where(F.col("orderId") != 123).count() == 0
-    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
 
 
 def test_restarts_are_bounded():
