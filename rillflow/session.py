@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A JSON object that repeats a key is still one object; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
