@@ -1,0 +1,57 @@
+"""Texts as sequences over a fixed alphabet of 32 symbols.
+
+A small closed alphabet bounds the number of different character n-grams, and
+with it the size of every table and model built from them, whatever the input.
+
+Symbols: 0 white space, 1 to 26 letters a to z, 27 capital A to Z, 28 digit,
+29 sentence punctuation, 30 any other ASCII character, 31 any other character.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from rillflow.llm.textarrays import IS_SPACE
+
+BITS = 5
+SIZE = 1 << BITS
+
+
+def _classes() -> np.ndarray:
+    table = np.full(256, 30, dtype=np.uint8)
+    table[IS_SPACE] = 0
+    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
+    table[ord("A") : ord("Z") + 1] = 27
+    table[ord("0") : ord("9") + 1] = 28
+    table[[ord(c) for c in ".,;:!?'\"()-"]] = 29
+    table[128:] = 31
+    return table
+
+
+CLASSES = _classes()
+
+
+def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of a block of UTF-8 rows, one for each character, and their row offsets."""
+    if data.size and data.max() >= 128:
+        starts = (data & 0xC0) != 0x80  # not a continuation byte
+        before = np.zeros(len(data) + 1, dtype=np.int64)
+        np.cumsum(starts, out=before[1:])
+        return CLASSES[data[starts]], before[offsets]
+    return CLASSES[data], offsets
+
+
+def padded(codes: np.ndarray, offsets: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence with ``pad`` white spaces before every row and at the end; where each symbol went."""
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    at = np.arange(len(codes)) + pad * (row + 1)
+    out = np.zeros(len(codes) + pad * len(offsets), dtype=np.int32)
+    out[at] = codes
+    return out, at
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the values of each row; empty rows give 0."""
+    totals = np.zeros(len(values) + 1)
+    np.cumsum(values, out=totals[1:])
+    return totals[offsets[1:]] - totals[offsets[:-1]]
