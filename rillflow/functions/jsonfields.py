@@ -9,41 +9,42 @@ Parsing uses Spark's variant type, which keeps the work inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillflow.functions.text import lenient_int32
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def json_object(text: Column) -> Column:
-    """The parsed variant when ``text`` is one JSON object, else null.
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object, with nothing but white space around it.
 
-    The closing-brace test rejects text with trailing content after the object,
-    which the variant parser would otherwise ignore.
+    As the first of two elements of an array, it must leave the second one whole.
     """
-    parsed = F.try_parse_json(text)
-    return F.when(
-        F.rtrim(text).endswith("}") & F.schema_of_variant(parsed).startswith("OBJECT"),
-        parsed,
-    )
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end"]')), "array<string>")
+    return text.rlike(r"\A\s*\{") & (F.size(parts) == 2) & F.coalesce(F.get(parts, F.lit(1)) == "#end", F.lit(False))
 
 
-def _path(name: str) -> str:
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+def json_object(text: Column, names: Sequence[str]) -> Column:
+    """The fields ``names`` as variants when ``text`` is one JSON object, else null.
+
+    Of a repeated field one value counts, whatever the session's settings.
+    """
+    fields = T.StructType([T.StructField(name, T.VariantType()) for name in names])
+    return F.when(is_json_object(text), F.from_json(text, fields))
 
 
 def _field_type(obj: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(obj, _path(name), "variant"))
+    return F.schema_of_variant(obj[name])
 
 
 def json_string_field(obj: Column, name: str) -> Column:
     """Field ``name`` when it is a JSON string (kept exactly as written), else null."""
-    return F.when(
-        _field_type(obj, name) == "STRING", F.try_variant_get(obj, _path(name), "string")
-    )
+    return F.when(_field_type(obj, name) == "STRING", F.try_variant_get(obj[name], "$", "string"))
 
 
 def json_int32_field(obj: Column, name: str) -> Column:
@@ -55,6 +56,6 @@ def json_int32_field(obj: Column, name: str) -> Column:
     """
     kind = _field_type(obj, name)
     return (
-        F.when(kind.isin(_INTEGER_TYPES), F.try_variant_get(obj, _path(name), "int"))
-        .when(kind == "STRING", lenient_int32(F.try_variant_get(obj, _path(name), "string")))
+        F.when(kind.isin(_INTEGER_TYPES), F.try_variant_get(obj[name], "$", "int"))
+        .when(kind == "STRING", lenient_int32(F.try_variant_get(obj[name], "$", "string")))
     )

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer exactly as written: optional sign, ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # The same, allowing white space around it.
-PADDED_INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
+PADDED_INTEGER_PATTERN = r"\A\s*([+-]?[0-9]+)\s*\z"
 
 
 def split_fields(line: Column | str) -> Column:
@@ -23,8 +23,8 @@ def split_fields(line: Column | str) -> Column:
     ``'a,,b,,'`` gives ``[a, '', b]``, ``','`` gives ``[]`` and ``''`` gives ``['']``.
     """
     line = F.col(line) if isinstance(line, str) else line
-    return F.when(line.rlike("^,+$"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.when(line.rlike(r"\A,+\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
     )
 
 

@@ -1,18 +1,27 @@
-"""Time conversions shared by the jobs. Sessions are expected to run in UTC."""
+"""Time conversions shared by the jobs: days and hours are UTC in every session time zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Partition value formats of the hourly table: day and two-digit hour.
-DAY_FORMAT = "yyyy-MM-dd"
-HOUR_FORMAT = "HH"
+
+def utc_day(ts: Column) -> Column:
+    """UTC date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
 def hour_partition_columns(ts: Column) -> tuple[Column, Column]:
     """``(dt, tim)`` partition values of a timestamp: its UTC day and hour."""
-    return F.date_format(ts, DAY_FORMAT).alias("dt"), F.date_format(ts, HOUR_FORMAT).alias("tim")
+    return (
+        utc_day(ts).cast("string").alias("dt"),
+        F.lpad(F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("string"), 2, "0").alias("tim"),
+    )
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -59,7 +59,8 @@ def expiring_running_sum(
         chunk,
         [
             Scan("_ers_prev_t", "last", t, inclusive=False),
-            Scan("_ers_total", "sum", value, inclusive=True),
+            # Over all runs of a key the sum can outgrow 64 bits though each run's own sum fits.
+            Scan("_ers_total", "sum", value.cast("decimal(19,0)"), inclusive=True),
         ],
         materialize=True,
     )
@@ -73,7 +74,7 @@ def expiring_running_sum(
     if run_start_out:
         scans.append(Scan(run_start_out, "last", F.when(F.col("_ers_start"), t)))
     b = keyed_scan(a, keys, order, chunk, scans, materialize=materialize)
-    return b.withColumn(out, F.col("_ers_total") - F.col("_ers_base")).drop(
+    return b.withColumn(out, (F.col("_ers_total") - F.col("_ers_base")).try_cast("long")).drop(
         "_ers_prev_t", "_ers_total", "_ers_start", "_ers_value", "_ers_base"
     )
 

@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.session import checkpoint_dir
+
 # Default chunk widths: a range of sequence numbers or offsets, and a span of time.
 SEQ_CHUNK = 1 << 20
 TIME_CHUNK_SECONDS = 60
@@ -89,8 +91,8 @@ def keyed_scan(
     result used by a further scan would be computed again for each of its uses,
     doubling with every link of a chain. ``materialize=True`` cuts that by
     checkpointing the result into the cluster's checkpoint folder, which also
-    cuts the lineage a lost executor would replay; without a checkpoint folder
-    the result ends in an exchange that later uses share.
+    cuts the lineage a lost executor would replay. Without a checkpoint folder
+    one is made in the session's warehouse.
     """
     keys = list(keys)
     part = [*keys, _CHUNK]
@@ -135,12 +137,6 @@ def keyed_scan(
     out = joined.select(*df.columns, *outs)
     if not materialize:
         return out
-    from rillflow.session import checkpoint_dir
-
-    if checkpoint_dir(out.sparkSession):
-        return out.checkpoint(eager=True)
-    return out.repartition(*keys) if keys else out.repartition(_CHUNK_FALLBACK_PARTITIONS)
-
-
-# Partitions of a key-less scan result when it must be shared without a checkpoint folder.
-_CHUNK_FALLBACK_PARTITIONS = 200
+    spark = out.sparkSession
+    checkpoint_dir(spark, fallback=f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    return out.checkpoint(eager=True)

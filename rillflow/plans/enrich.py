@@ -247,13 +247,13 @@ def actions_with_names(actions: DataFrame, changes: DataFrame, chunk_seconds: in
         F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("timestamp").alias("rowtime"),
     )
-    state = F.when(F.col("_kind") == 0, F.struct(F.col("_w").alias("w"), F.col("_name").alias("n"), F.col("_seq").alias("q")))
+    state = F.when(F.col("_kind") == 0, F.struct(F.col("_seq").alias("q"), F.col("_w").alias("w"), F.col("_name").alias("n")))
     s = keyed_scan(
         a.unionByName(m),
         ["_no_id", "_k"],
         ["_t", "_kind", "_seq", "_w", "partition", "offset"],
         time_chunk("_t", chunk_seconds),
-        [Scan("_state", "last", state)],
+        [Scan("_state", "max", state)]  # changes count in log order, whenever they arrived,
     )
     present = F.col("_state.w") > 0
     return s.where(F.col("_kind") == 1).select(

@@ -372,7 +372,8 @@ def behavior_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     objects where a declared field is present and non-null but decodes to null.
     """
     recs = kafka.distinct_records(load(spark, tables_dir, "behavior_log"))
-    objs = recs.select(json_object(kafka.value_text(recs)).alias("obj")).where(F.col("obj").isNotNull())
+    text = kafka.value_text(recs)
+    objs = recs.select(json_object(text, DECLARED_BEHAVIOR_FIELDS).alias("obj"), text.alias("text")).where("obj IS NOT NULL")
     obj = F.col("obj")
     decoded = objs.select(
         F.struct(
@@ -381,9 +382,11 @@ def behavior_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             json_string_field(obj, "aptime").isNull().alias("aptime"),
         ).alias("undecoded"),
         # Raw text of every top-level field; JSON null becomes a null value.
-        F.from_json(F.to_json(obj), "map<string,string>").alias("m"),
+        F.from_json("text", "map<string,string>").alias("m"),
+    )
+    fields = decoded.select("undecoded", "m", F.explode(F.array_distinct(F.map_keys("m"))).alias("field")).select(
+        "undecoded", "field", F.try_element_at("m", F.col("field")).alias("raw")
     )
-    fields = decoded.select("undecoded", F.explode("m").alias("field", "raw"))
     undecoded = (
         F.when(F.col("field") == "name", F.col("undecoded.name"))
         .when(F.col("field") == "id", F.col("undecoded.id"))

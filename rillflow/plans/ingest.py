@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillflow.functions.timefmt import hour_partition_columns
+from rillflow.functions.timefmt import hour_partition_columns, utc_hour
 from rillflow.operators.scan import SEQ_CHUNK, Scan, keyed_scan, seq_chunk
 from rillflow.plans.feeds import DECODED_BEHAVIOR_SQL
 from rillflow.sources import kafka
@@ -58,7 +58,7 @@ def ingest_hourly_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     actions = kafka.decode_behavior(records)
     wm = watermark_of(kafka.decode_behavior(records, dedupe=False))
     rows = hourly_rows(actions)
-    return rows.where(is_committed(F.date_trunc("hour", "rowtime"), wm)).select("name", "id", "dt", "tim")
+    return rows.where(is_committed(utc_hour(F.col("rowtime")), wm)).select("name", "id", "dt", "tim")
 
 
 PARTITION_COMMIT_STATUS_SQL = f"""
@@ -72,7 +72,7 @@ FROM (SELECT date_trunc('hour', rowtime) AS h, count(*) AS n FROM d GROUP BY 1)
 
 def partition_status(actions: DataFrame, watermark: Column, commit_delay: str = COMMIT_DELAY) -> DataFrame:
     """One row per hour holding kept records: ``dt, tim, partition_time, rows, committed``."""
-    hours = actions.groupBy(F.date_trunc("hour", "rowtime").alias("partition_time")).agg(
+    hours = actions.groupBy(utc_hour(F.col("rowtime")).alias("partition_time")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     wm = watermark
@@ -271,7 +271,7 @@ def commit_events(actions: DataFrame, offsets_per_batch: int = OFFSETS_PER_BATCH
     rows`` (rows folded in by this commit), ``total_rows``, ``kind``.
     """
     b = F.floor(F.col("offset") / F.lit(offsets_per_batch)).cast("long")
-    hour = F.date_trunc("hour", "rowtime")
+    hour = utc_hour(F.col("rowtime"))
     per_hour_batch = actions.groupBy(hour.alias("h"), b.alias("b")).agg(F.count(F.lit(1)).alias("n"))
     batches = actions.groupBy(b.alias("b")).agg(F.unix_micros(F.max("rowtime")).alias("_latest"))
     wm = keyed_scan(

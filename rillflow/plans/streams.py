@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.timefmt import utc_hour
 from rillflow.operators.matching import expiring_running_sum, is_live, other_stream_latest
 from rillflow.operators.scan import SEQ_CHUNK, Scan, keyed_scan, seq_chunk
 from rillflow.plans.feeds import PARSED_TIMED_SQL, TOKENS_SQL
@@ -94,7 +95,7 @@ def count_match_rows(tokens: DataFrame, ttl_seconds: int = TTL_SECONDS, chunk_si
         [Scan("_c0", "last", F.when(F.col("_start"), F.col("cnt")))],
         materialize=True,
     )
-    own = b.withColumn("own_total", ((F.col("cnt") + F.col("_c0")) * (F.col("cnt") - F.col("_c0") + 1) / 2).cast("long"))
+    own = b.withColumn("own_total", F.shiftright((F.col("cnt") + F.col("_c0")) * (F.col("cnt") - F.col("_c0") + 1), 1))
     other = other_stream_latest(own, ["word"], order, chunk, "stream", STREAMS, "own_total", "arrival_ts")
     live = is_live(F.col("arrival_ts"), F.col("_other_time"), ttl_us)
     return other.select(
@@ -341,7 +342,7 @@ def event_deadlines(timed: DataFrame, offset_ms: int = EVENT_DEADLINE_MS, delay_
     ).scalar()
     return (
         timed.where(F.col("stream") == "left")
-        .select("key", (F.col("ts") + offset_ms).alias("due"))
+        .select("key", F.try_add("ts", F.lit(offset_ms)).alias("due"))
         .where(F.col("due") <= final)
         .distinct()
     )
@@ -358,7 +359,7 @@ def match_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     Watches the join's hit rate over time; ``main + side = tokens`` per row.
     """
     rows = count_match_rows(_tokens(spark, tables_dir))
-    return rows.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "stream").agg(
+    return rows.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"), "stream").agg(
         F.count(F.lit(1)).alias("tokens"),
         F.count(F.when(F.col("route") == "main", 1)).alias("main"),
         F.count(F.when(F.col("route") == "side", 1)).alias("side"),

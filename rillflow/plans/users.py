@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.timefmt import utc_day
 from rillflow.sources import changefeed
 from rillflow.sources.tables import load
 
@@ -184,7 +185,7 @@ def change_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ch = changefeed.distinct_changes(load(spark, tables_dir, "user_changes")).where(F.col("commit_ts").isNotNull())
     delay_us = F.unix_micros("arrival_ts") - F.unix_micros("commit_ts")
-    return ch.groupBy(F.to_date("commit_ts").alias("day")).agg(
+    return ch.groupBy(utc_day(F.col("commit_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("changes"),
         (F.min(delay_us) / 1000.0).alias("min_delay_ms"),
         (F.max(delay_us) / 1000.0).alias("max_delay_ms"),

@@ -27,7 +27,7 @@ SIDE_OUTPUT_KEY = 123
 
 def window_start_ms(order_time: Column, size_ms: int = WINDOW_MS) -> Column:
     """Start of the epoch-aligned window of ``size_ms`` holding ``order_time``."""
-    return order_time - F.pmod(order_time, F.lit(size_ms))
+    return F.try_subtract(order_time, F.pmod(order_time, F.lit(size_ms)))
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def window_aggregates(orders_df: DataFrame, size_ms: int = WINDOW_MS) -> DataFra
     ).select(
         "orderId",
         millis_to_timestamp(F.col("_ws")).alias("window_start"),
-        millis_to_timestamp(F.col("_ws") + size_ms).alias("window_end"),
+        millis_to_timestamp(F.try_add("_ws", F.lit(size_ms))).alias("window_end"),
         "orders",
         "min_time",
         "max_time",
@@ -114,12 +114,13 @@ def with_arrival_watermark(
         chunk=time_chunk("timestamp", chunk_seconds),
         scans=[Scan("_max_before", "max", F.col("orderTime"), inclusive=False)],
     )
-    return scanned.withColumn("watermark", F.col("_max_before") - F.lit(delay_ms)).drop("_max_before")
+    return scanned.withColumn("watermark", F.try_subtract("_max_before", F.lit(delay_ms))).drop("_max_before")
 
 
 def _is_late(size_ms: int) -> Column:
-    end = window_start_ms(F.col("orderTime"), size_ms) + size_ms
-    return F.col("watermark").isNotNull() & (end - 1 <= F.col("watermark"))
+    # Start and watermark are compared without adding to either, which could leave the 64-bit range.
+    start = window_start_ms(F.col("orderTime"), size_ms)
+    return F.coalesce(start <= F.try_subtract("watermark", F.lit(size_ms - 1)), F.lit(False))
 
 
 LATE_ORDERS_DROPPED_SQL = f"""
@@ -175,7 +176,7 @@ def routed_windows(
     """
     w = with_arrival_watermark(orders_df, delay_ms)
     final_wm = (orders_df if all_orders is None else all_orders).select(
-        F.max("orderTime") - F.lit(delay_ms)
+        F.try_subtract(F.max("orderTime"), F.lit(delay_ms))
     ).scalar()
     ws = window_start_ms(F.col("orderTime"), size_ms)
     kept = w.where(~_is_late(size_ms))
@@ -183,10 +184,10 @@ def routed_windows(
         F.count(F.lit(1)).alias("orders"),
         F.min_by("goodId", F.struct("timestamp", "partition", "offset")).alias("first_good"),
     )
-    return agg.where(final_wm >= F.col("_ws") + size_ms - 1).select(
+    return agg.where(F.try_subtract(final_wm, F.lit(size_ms - 1)) >= F.col("_ws")).select(
         "orderId",
         millis_to_timestamp(F.col("_ws")).alias("window_start"),
-        millis_to_timestamp(F.col("_ws") + size_ms).alias("window_end"),
+        millis_to_timestamp(F.try_add("_ws", F.lit(size_ms))).alias("window_end"),
         "orders",
         "first_good",
         F.when(F.col("orderId") == side_key, F.lit("side")).otherwise(F.lit("main")).alias("route"),

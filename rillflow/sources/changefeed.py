@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.functions.timefmt import utc_day
 from rillflow.operators.scan import SEQ_CHUNK, Scan, keyed_scan, seq_chunk
 
 OPS = ["r", "c", "u", "d"]
@@ -124,7 +125,7 @@ def daily_counts(changes: DataFrame) -> DataFrame:
         F.first("arrival_ts").alias("arrival_ts"),
         F.first(F.when(F.col("after").isNull(), F.col("before.id")).otherwise(F.col("after.id"))).alias("id"),
     )
-    return per_change.groupBy(F.to_date("arrival_ts").alias("day"), "op").agg(
+    return per_change.groupBy(utc_day(F.col("arrival_ts")).alias("day"), "op").agg(
         F.count(F.lit(1)).alias("changes"),
         F.countDistinct("id").alias("users"),
         F.count(F.when(F.col("copies") > 1, 1)).alias("redelivered"),

@@ -9,10 +9,12 @@ table), while a bad field only nulls that field.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.functions.jsonfields import json_int32_field, json_object, json_string_field
+from rillflow.functions.jsonfields import is_json_object, json_int32_field, json_object, json_string_field
 from rillflow.functions.text import split_fields, strict_int
 from rillflow.functions.timefmt import millis_to_timestamp
 from rillflow.operators.scan import SEQ_CHUNK, Scan, keyed_scan, seq_chunk
@@ -40,8 +42,8 @@ def value_text(records: DataFrame) -> Column:
     return F.col("value").cast("string")
 
 
-def _with_object(records: DataFrame) -> DataFrame:
-    return records.select("*", json_object(value_text(records)).alias("_obj"))
+def _with_object(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    return records.select("*", json_object(value_text(records), names).alias("_obj"))
 
 
 def decode_json_topic(
@@ -59,7 +61,9 @@ def decode_json_topic(
     two-second watermark on ``rowtime``. With ``dedupe=False`` copies are kept,
     for sinks that remove them later.
     """
-    d = _with_object(distinct_records(records) if dedupe else records).where(F.col("_obj").isNotNull())
+    d = _with_object(distinct_records(records) if dedupe else records, [*string_fields, *int_fields]).where(
+        F.col("_obj").isNotNull()
+    )
     fields = {n: json_string_field(F.col("_obj"), n).alias(n) for n in string_fields}
     fields.update({n: json_int32_field(F.col("_obj"), n).alias(n) for n in int_fields})
     out = d.select(
@@ -103,7 +107,9 @@ def json_rejects(records: DataFrame, dedupe: bool = True) -> DataFrame:
     ``reason`` is ``null_value`` for tombstones and ``not_object`` for empty
     text, invalid JSON or JSON that is not an object.
     """
-    d = _with_object(distinct_records(records) if dedupe else records).where(F.col("_obj").isNull())
+    d = (distinct_records(records) if dedupe else records).where(
+        ~F.coalesce(is_json_object(value_text(records)), F.lit(False))
+    )
     return d.select(
         "partition",
         "offset",
