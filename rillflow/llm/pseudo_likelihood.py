@@ -27,6 +27,7 @@ from rillflow.llm.textarrays import text_blocks
 AROUND = (-2, -1, 1, 2)
 EMBEDDING, HIDDEN = 8, 64
 ROUNDS, STEPS, BATCH, RATE = 4, 300, 2048, 0.003
+PART_WINDOWS = 200_000
 
 
 def window_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +130,10 @@ def train(docs: DataFrame) -> list[np.ndarray]:
     counts = docs.select("text").mapInArrow(_count, "window int, n long")
     windows = written(counts.groupBy("window").agg(F.sum("n").alias("n")), "window-counts")
     weights = initial_weights()
+    # Every part takes the same number of steps, so there are only as many as the windows fill.
+    size = -(-windows.count() // PART_WINDOWS) or 1
     for seed in range(ROUNDS):
-        parts = windows.repartition("window").mapInArrow(_train_part(weights, seed), "place long, value double")
+        parts = windows.repartition(size).mapInArrow(_train_part(weights, seed), "place long, value double")
         table = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
         if not len(table):
             break
