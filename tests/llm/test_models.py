@@ -60,7 +60,7 @@ def test_kneser_ney_probabilities_add_up_and_noise_goes(spark):
     rows = texts(150) + [(1000 + i, noise(rng), "aa", "s", 0) for i in range(20)] + [(2000, None, None, None, None)]
     docs = spark.createDataFrame(rows, DOCS).withColumnRenamed("source", "perplexity")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 150, 2)], "doc_id long, quality int, toxic int")
-    log_p = kneser_ney.train(docs.where("doc_id < 150"))
+    log_p, _ = kneser_ney.train(docs.where("doc_id < 150"))
     assert np.allclose(np.exp(log_p.astype(float)).reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
     kept = kneser_ney.only_kept(docs, labels)
     assert kept.columns == docs.columns
