@@ -5,7 +5,7 @@ captures into typed tables, and runs the stream jobs built on them (hourly
 ingest with partition commit, retracting joins, expiring-state enrichment,
 keyed event-time windows and accumulating two-stream matches) as plain
 ``DataFrame -> DataFrame`` functions. Order-dependent operators are written as
-window scans that split hot keys into chunks, so no key is ever processed by a
+window scans that split hot keys into ranges, so no key is ever processed by a
 single task.
 """
 

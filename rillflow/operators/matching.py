@@ -21,8 +21,8 @@ First-arrival enrichment
     the last run that starts a fresh period, and every quantity is again a
     running aggregate over events or runs.
 
-Every scan uses ``operators.scan.keyed_scan``, which cuts each key into chunks
-so that hot keys spread over many tasks.
+Every scan uses ``operators.scan.keyed_scan``, which cuts the rows into ranges
+of equal size so that hot keys spread over many tasks. ``ranges`` sets their number.
 """
 
 from __future__ import annotations
@@ -31,38 +31,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.operators.scan import Scan, keyed_scan
+from rillflow.session import written
 
 
 def expiring_running_sum(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    chunk: Column,
     value: Column,
     time_col: str,
     ttl_us: int,
     out: str,
     run_start_out: str | None = None,
-    materialize: bool = False,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per key that restarts after ``ttl_us`` microseconds without a row.
 
     ``out`` receives the sum including the current row; ``run_start_out``
-    (optional) the time of the run's first row. ``materialize`` checkpoints the
-    result for callers that scan it further.
+    (optional) the time of the run's first row.
     """
     t = F.col(time_col)
     a = keyed_scan(
         df,
         keys,
         order,
-        chunk,
         [
             Scan("_ers_prev_t", "last", t, inclusive=False),
             # Over all runs of a key the sum can outgrow 64 bits though each run's own sum fits.
             Scan("_ers_total", "sum", value.cast("decimal(19,0)"), inclusive=True),
         ],
-        materialize=True,
+        ranges,
+        keep_ranges=True,
     )
     starts = F.col("_ers_prev_t").isNull() | (
         (F.unix_micros(t) - F.unix_micros(F.col("_ers_prev_t"))) >= F.lit(ttl_us)
@@ -73,7 +72,7 @@ def expiring_running_sum(
     ]
     if run_start_out:
         scans.append(Scan(run_start_out, "last", F.when(F.col("_ers_start"), t)))
-    b = keyed_scan(a, keys, order, chunk, scans, materialize=materialize)
+    b = keyed_scan(a, keys, order, scans)
     return b.withColumn(out, (F.col("_ers_total") - F.col("_ers_base")).try_cast("long")).drop(
         "_ers_prev_t", "_ers_total", "_ers_start", "_ers_value", "_ers_base"
     )
@@ -83,25 +82,25 @@ def other_stream_latest(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    chunk: Column,
     stream_col: str,
     streams: tuple[str, str],
     value_col: str,
     time_col: str,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``_other_value`` and ``_other_time``: the other stream's latest write before each row."""
     left, right = streams
     s = F.col(stream_col)
-    written = F.struct(F.col(value_col).alias("v"), F.col(time_col).alias("t"))
+    latest = F.struct(F.col(value_col).alias("v"), F.col(time_col).alias("t"))
     a = keyed_scan(
         df,
         keys,
         order,
-        chunk,
         [
-            Scan("_last_left", "last", F.when(s == left, written), inclusive=False),
-            Scan("_last_right", "last", F.when(s == right, written), inclusive=False),
+            Scan("_last_left", "last", F.when(s == left, latest), inclusive=False),
+            Scan("_last_right", "last", F.when(s == right, latest), inclusive=False),
         ],
+        ranges,
     )
     other = F.when(s == left, F.col("_last_right")).otherwise(F.col("_last_left"))
     return (
@@ -118,35 +117,32 @@ def is_live(now: Column, written: Column, ttl_us: int) -> Column:
 
 def first_arrival_matches(
     events: DataFrame,
-    chunk_col: str,
     ttl_us: int,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Matches of first-arrival enrichment.
 
     ``events`` has ``id`` (non-null), ``kind`` (``fact`` or ``dim``), ``name``
     (for dimensions), ``t`` (arrival time), and order columns ``_o1.._o3`` that
-    with ``t`` order each id's events totally; ``chunk_col`` must rise with that
-    order. Returns ``id, name, proctime``, one row per emission.
+    with ``t`` order each id's events totally. Returns ``id, name, proctime``, one row per emission.
     """
     order = ["t", "_o1", "_o2", "_o3"]
-    chunk = F.col(chunk_col)
     a = keyed_scan(
-        events, ["id"], order, chunk, [Scan("_prev_kind", "last", F.col("kind"), inclusive=False)], materialize=True
+        events, ["id"], order, [Scan("_prev_kind", "last", F.col("kind"), inclusive=False)], ranges, keep_ranges=True
     )
     a = a.withColumn(
         "_run_start", (F.col("_prev_kind").isNull() | (F.col("_prev_kind") != F.col("kind"))).cast("long")
     )
-    b = keyed_scan(a, ["id"], order, chunk, [Scan("run", "sum", F.col("_run_start"))], materialize=True)
+    b = written(keyed_scan(a, ["id"], order, [Scan("run", "sum", F.col("_run_start"))]), "runs")
 
     runs = b.groupBy("id", "run").agg(
         F.first("kind").alias("kind"),
         F.min("t").alias("t_first"),
         F.max_by(F.struct(F.col("t").alias("t"), F.col("name").alias("name")), F.struct(*order)).alias("last"),
-        F.min(chunk_col).alias("_chunk"),
     )
     # The previous run's last event: the state a run meets when the previous run was stored.
     r1 = keyed_scan(
-        runs, ["id"], ["run"], F.col("_chunk"), [Scan("prev", "last", F.col("last"), inclusive=False)], materialize=True
+        runs, ["id"], ["run"], [Scan("prev", "last", F.col("last"), inclusive=False)], ranges, keep_ranges=True
     )
     fresh = F.col("prev").isNull() | (
         (F.unix_micros(F.col("last.t")) - F.unix_micros(F.col("prev.t"))) >= F.lit(ttl_us)
@@ -156,7 +152,6 @@ def first_arrival_matches(
         r1,
         ["id"],
         ["run"],
-        F.col("_chunk"),
         [Scan("_fresh_before", "last", F.col("_fresh"), inclusive=False)],
     )
     # A run is stored iff an even number of runs separate it from the last fresh run.

@@ -3,18 +3,18 @@
 Running counts, running maxima and "last value seen before this row" are the
 backbone of the stream jobs (word counts, watermarks, expiring totals). Written
 as one window ``partitionBy(key).orderBy(order)``, a hot key would be sorted
-and scanned by a single task. Here each key's rows are cut into chunks by a
-column that rises with the order (a sequence-number range or a time bucket):
-
-1. a window over ``(key, chunk)`` computes the scan inside each chunk;
-2. a group-by gives one summary row per ``(key, chunk)``;
-3. a small window over the summaries carries totals from earlier chunks;
-4. an equi-join on ``(key, chunk)`` adds the carry back.
-
-The big input is shuffled once, on ``(key, chunk)``; the join reuses that
-partitioning, so only the summaries move again. All operations are
-associative (sum, max, last non-null), so the result equals the plain window.
-Keys must be non-null.
+and scanned by a single task. Here the rows are cut into ranges of about equal
+size along ``(keys, order)``; Spark picks the borders from a sample of the data,
+so a hot key covers many ranges, whatever its values look like:
+
+1. the input is written once, each row with the number of its range;
+2. a group-by gives one summary row per key and range;
+3. a small window over the summaries carries totals from earlier ranges;
+4. a window over ``(keys, range)`` scans inside each range, and an equi-join on
+   the same columns adds the carry.
+
+All operations are associative (sum, max, last non-null), so the result equals
+the plain window. Keys must be non-null.
 """
 
 from __future__ import annotations
@@ -25,15 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.session import checkpoint_dir
+from rillflow.session import written
 
-# Default chunk widths: a range of sequence numbers or offsets, and a span of time.
-SEQ_CHUNK = 1 << 20
-TIME_CHUNK_SECONDS = 60
-# Scans without a key see every row of a span in one chunk, so their spans are shorter.
-GLOBAL_TIME_CHUNK_SECONDS = 10
-
-_CHUNK = "_scan_chunk"
+RANGE = "_scan_range"
 
 
 @dataclass(frozen=True)
@@ -52,18 +46,6 @@ class Scan:
     inclusive: bool = True
 
 
-def seq_chunk(col: str | Column, size: int = SEQ_CHUNK) -> Column:
-    """Chunk id of a non-negative sequence number or offset."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c / F.lit(size)).cast("long")
-
-
-def time_chunk(col: str | Column, seconds: int = TIME_CHUNK_SECONDS) -> Column:
-    """Chunk id of a timestamp: its bucket of ``seconds`` since the epoch."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("long")
-
-
 def _local(op: str, v: Column, w) -> Column:
     if op == "sum":
         return F.sum(v).over(w)
@@ -74,37 +56,45 @@ def _local(op: str, v: Column, w) -> Column:
     raise ValueError(f"unknown scan op {op!r}")
 
 
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Write ``df`` with the number of the range that each row falls into along ``(keys, order)``.
+
+    ``ranges`` defaults to ``spark.sql.shuffle.partitions``; adaptive execution
+    merges small neighbours.
+    """
+    count = [] if ranges is None else [ranges]
+    return written(df.repartitionByRange(*count, *keys, *order).withColumn(RANGE, F.spark_partition_id()), "ranges")
+
+
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    chunk: Column,
     scans: Sequence[Scan],
-    materialize: bool = False,
+    ranges: int | None = None,
+    keep_ranges: bool = False,
 ) -> DataFrame:
     """Add one column per ``Scan``, computed over rows of the same ``keys`` in ``order``.
 
-    ``order`` names ascending columns that order each key's rows totally;
-    ``chunk`` must not decrease along that order within a key.
-
-    The scanned rows feed both the chunk summaries and the final join, so a
-    result used by a further scan would be computed again for each of its uses,
-    doubling with every link of a chain. ``materialize=True`` cuts that by
-    checkpointing the result into the cluster's checkpoint folder, which also
-    cuts the lineage a lost executor would replay. Without a checkpoint folder
-    one is made in the session's warehouse.
+    ``order`` names ascending columns that order each key's rows totally. The
+    input is evaluated and written to the job's shared folder when this is
+    called, so a chain of scans computes every link once, and a lost executor
+    costs only the steps after the last link. With ``keep_ranges`` the result
+    can be scanned again by the same keys and order without a new sort into ranges.
     """
     keys = list(keys)
-    part = [*keys, _CHUNK]
+    part = [*keys, RANGE]
+    columns = [c for c in df.columns if c != RANGE]
+    rows = written(df, "ranges") if RANGE in df.columns else in_ranges(df, keys, order, ranges)
     vals = [f"_scan_v{i}" for i in range(len(scans))]
-    d = df.select("*", chunk.alias(_CHUNK), *[s.expr.alias(v) for s, v in zip(scans, vals)])
+    d = rows.select("*", *[s.expr.alias(v) for s, v in zip(scans, vals)])
 
     local_w = Window.partitionBy(*part).orderBy(*order)
     locals_ = []
     for s, v in zip(scans, vals):
         frame = local_w.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
         locals_.append(_local(s.op, F.col(v), frame).alias(f"_scan_l_{s.name}"))
-    local = d.select("*", *locals_)
+    local = d.select(*columns, RANGE, *locals_)
 
     order_key = F.struct(*order)
     totals = []
@@ -116,9 +106,9 @@ def keyed_scan(
             totals.append(F.max(c).alias(v))
         else:
             totals.append(F.max_by(c, F.when(c.isNotNull(), order_key)).alias(v))
-    summary = local.groupBy(*part).agg(*totals)
+    summary = d.groupBy(*part).agg(*totals)
 
-    carry_w = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry_w = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *part,
         *[_local(s.op, F.col(v), carry_w).alias(f"_scan_c_{s.name}") for s, v in zip(scans, vals)],
@@ -134,9 +124,4 @@ def keyed_scan(
             outs.append(F.greatest(ca, lo).alias(s.name))
         else:
             outs.append(F.coalesce(lo, ca).alias(s.name))
-    out = joined.select(*df.columns, *outs)
-    if not materialize:
-        return out
-    spark = out.sparkSession
-    checkpoint_dir(spark, fallback=f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
-    return out.checkpoint(eager=True)
+    return joined.select(*columns, *([RANGE] if keep_ranges else []), *outs)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators.matching import first_arrival_matches
-from rillflow.operators.scan import TIME_CHUNK_SECONDS, Scan, keyed_scan, time_chunk
+from rillflow.operators.scan import Scan, keyed_scan
 from rillflow.plans.feeds import DECODED_BEHAVIOR_SQL, PARSED_FACTS_SQL
 from rillflow.plans.users import SIGNED_MESSAGES_CTE
 from rillflow.sources import changefeed, kafka, lines
@@ -35,7 +35,7 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_arrival(facts: DataFrame, messages: DataFrame, ttl_seconds: int = TTL_SECONDS,
-                  chunk_seconds: int = TIME_CHUNK_SECONDS) -> DataFrame:
+                  ranges: int | None = None) -> DataFrame:
     """Enrichment where whichever side arrives first waits ``ttl_seconds`` for the other.
 
     Events per id are ordered by arrival time; at equal times changes come
@@ -61,8 +61,7 @@ def first_arrival(facts: DataFrame, messages: DataFrame, ttl_seconds: int = TTL_
         F.col("seq").alias("_o2"),
         F.col("weight").alias("_o3"),
     )
-    events = f.unionByName(d).withColumn("_chunk", time_chunk("t", chunk_seconds))
-    out = first_arrival_matches(events, "_chunk", ttl_seconds * 1_000_000)
+    out = first_arrival_matches(f.unionByName(d), ttl_seconds * 1_000_000, ranges)
     return out.select(F.col("id").cast("int").alias("id"), "name", "proctime")
 
 
@@ -209,12 +208,12 @@ FROM a LEFT JOIN j ON a."partition" = j."partition" AND a."offset" = j."offset"
 """
 
 
-def actions_with_names(actions: DataFrame, changes: DataFrame, chunk_seconds: int = TIME_CHUNK_SECONDS) -> DataFrame:
+def actions_with_names(actions: DataFrame, changes: DataFrame, ranges: int | None = None) -> DataFrame:
     """Each action with its user's name as the feed stood at the action's time (an as-of join).
 
     Actions and state messages of the same id are merged in time order, the
     messages first at equal times, and each action takes the last message
-    before it. The merge is a chunked scan, so a busy user is not one task.
+    before it. The merge is a scan over ranges, so a busy user is not one task.
     Actions without an id form their own key, which no message shares, so the
     input is read once.
     """
@@ -252,8 +251,8 @@ def actions_with_names(actions: DataFrame, changes: DataFrame, chunk_seconds: in
         a.unionByName(m),
         ["_no_id", "_k"],
         ["_t", "_kind", "_seq", "_w", "partition", "offset"],
-        time_chunk("_t", chunk_seconds),
-        [Scan("_state", "max", state)]  # changes count in log order, whenever they arrived,
+        [Scan("_state", "max", state)],  # changes count in log order, whenever they arrived
+        ranges,
     )
     present = F.col("_state.w") > 0
     return s.where(F.col("_kind") == 1).select(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.timefmt import hour_partition_columns, utc_hour
-from rillflow.operators.scan import SEQ_CHUNK, Scan, keyed_scan, seq_chunk
+from rillflow.operators.scan import Scan, keyed_scan
 from rillflow.plans.feeds import DECODED_BEHAVIOR_SQL
 from rillflow.sources import kafka
 from rillflow.sources.tables import load
@@ -141,18 +141,17 @@ FROM s WHERE rowtime < wm
 """
 
 
-def late_records(actions: DataFrame, offset_chunk: int = SEQ_CHUNK) -> DataFrame:
+def late_records(actions: DataFrame) -> DataFrame:
     """Records behind their Kafka partition's watermark when read in offset order.
 
     The watermark before a record is the latest record time at lower offsets
-    minus two seconds. Partitions are scanned in offset chunks, so a busy
+    minus two seconds. Partitions are scanned in offset ranges, so a busy
     partition is spread over many tasks.
     """
     scanned = keyed_scan(
         actions,
         keys=["partition"],
         order=["offset"],
-        chunk=seq_chunk("offset", offset_chunk),
         scans=[Scan("_max_before", "max", F.col("rowtime"), inclusive=False)],
     )
     wm = F.col("_max_before") - F.expr(WATERMARK_DELAY)
@@ -275,7 +274,7 @@ def commit_events(actions: DataFrame, offsets_per_batch: int = OFFSETS_PER_BATCH
     per_hour_batch = actions.groupBy(hour.alias("h"), b.alias("b")).agg(F.count(F.lit(1)).alias("n"))
     batches = actions.groupBy(b.alias("b")).agg(F.unix_micros(F.max("rowtime")).alias("_latest"))
     wm = keyed_scan(
-        batches, [], ["b"], F.floor(F.col("b") / F.lit(4096)).cast("long"), [Scan("_max", "max", F.col("_latest"))]
+        batches, [], ["b"], [Scan("_max", "max", F.col("_latest"))]
     ).select("b", (F.col("_max") - 2_000_000).alias("wm"))
     hours = per_hour_batch.groupBy("h").agg(F.min("b").alias("first_b"))
     # First batch whose watermark is past each hour's end: scan thresholds and watermarks
@@ -289,7 +288,6 @@ def commit_events(actions: DataFrame, offsets_per_batch: int = OFFSETS_PER_BATCH
         u,
         [],
         ["_nv", "kind", "h", "_nb"],
-        F.floor(F.col("_nv") / F.lit(86_400_000_000)).cast("long"),
         [Scan("_best", "max", F.col("_nb"), inclusive=False)],
     )
     # Hours the watermark never passes stay pending and have no commit.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.timefmt import utc_hour
 from rillflow.operators.matching import expiring_running_sum, is_live, other_stream_latest
-from rillflow.operators.scan import SEQ_CHUNK, Scan, keyed_scan, seq_chunk
+from rillflow.operators.scan import Scan, keyed_scan
 from rillflow.plans.feeds import PARSED_TIMED_SQL, TOKENS_SQL
 from rillflow.sources import lines
 from rillflow.sources.tables import load
@@ -44,15 +44,13 @@ FROM ({TOKENS_SQL})
 """
 
 
-def running_counts(tokens: DataFrame, chunk_size: int = SEQ_CHUNK, materialize: bool = False) -> DataFrame:
+def running_counts(tokens: DataFrame) -> DataFrame:
     """Add ``cnt``: sightings of the word in its stream up to and including this token."""
     return keyed_scan(
         tokens,
         ["stream", "word"],
         ["seq", "pos"],
-        seq_chunk("seq", chunk_size),
         [Scan("cnt", "sum", F.lit(1).cast("long"))],
-        materialize=materialize,
     )
 
 
@@ -72,7 +70,7 @@ def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Count-match ---------------------------------------------------------------------------
 
 
-def count_match_rows(tokens: DataFrame, ttl_seconds: int = TTL_SECONDS, chunk_size: int = SEQ_CHUNK) -> DataFrame:
+def count_match_rows(tokens: DataFrame, ttl_seconds: int = TTL_SECONDS, ranges: int | None = None) -> DataFrame:
     """One row per token with its totals and route (``main`` or ``side``).
 
     A token's running count ``cnt`` rises by one per sighting of its word in
@@ -82,21 +80,20 @@ def count_match_rows(tokens: DataFrame, ttl_seconds: int = TTL_SECONDS, chunk_si
     at the run's start, a third the other stream's latest total.
     """
     ttl_us = ttl_seconds * 1_000_000
-    chunk = seq_chunk("seq", chunk_size)
     keys, order = ["stream", "word"], ["seq", "pos"]
     a = keyed_scan(
-        tokens, keys, order, chunk,
+        tokens, keys, order,
         [Scan("cnt", "sum", F.lit(1).cast("long")), Scan("_prev_t", "last", F.col("arrival_ts"), inclusive=False)],
-        materialize=True,
+        ranges,
+        keep_ranges=True,
     )
     starts = ~is_live(F.col("arrival_ts"), F.col("_prev_t"), ttl_us)
     b = keyed_scan(
-        a.withColumn("_start", starts), keys, order, chunk,
+        a.withColumn("_start", starts), keys, order,
         [Scan("_c0", "last", F.when(F.col("_start"), F.col("cnt")))],
-        materialize=True,
     )
     own = b.withColumn("own_total", F.shiftright((F.col("cnt") + F.col("_c0")) * (F.col("cnt") - F.col("_c0") + 1), 1))
-    other = other_stream_latest(own, ["word"], order, chunk, "stream", STREAMS, "own_total", "arrival_ts")
+    other = other_stream_latest(own, ["word"], order, "stream", STREAMS, "own_total", "arrival_ts", ranges)
     live = is_live(F.col("arrival_ts"), F.col("_other_time"), ttl_us)
     return other.select(
         "word",
@@ -162,14 +159,13 @@ def count_match_deadline_summary(spark: SparkSession, tables_dir: str) -> DataFr
 # --- Time-match ----------------------------------------------------------------------------
 
 
-def time_match_rows(timed: DataFrame, ttl_seconds: int = TTL_SECONDS, chunk_size: int = SEQ_CHUNK) -> DataFrame:
+def time_match_rows(timed: DataFrame, ttl_seconds: int = TTL_SECONDS, ranges: int | None = None) -> DataFrame:
     """One row per parsed timed line with its expiring sums and route."""
     ttl_us = ttl_seconds * 1_000_000
-    chunk = seq_chunk("seq", chunk_size)
     own = expiring_running_sum(
-        timed, ["stream", "key"], ["seq"], chunk, F.col("ts"), "arrival_ts", ttl_us, "own_total", materialize=True
+        timed, ["stream", "key"], ["seq"], F.col("ts"), "arrival_ts", ttl_us, "own_total", ranges=ranges
     )
-    other = other_stream_latest(own, ["key"], ["seq"], chunk, "stream", STREAMS, "own_total", "arrival_ts")
+    other = other_stream_latest(own, ["key"], ["seq"], "stream", STREAMS, "own_total", "arrival_ts", ranges)
     live = is_live(F.col("arrival_ts"), F.col("_other_time"), ttl_us)
     return other.select(
         "key",
@@ -207,7 +203,6 @@ def running_count_ttl(spark: SparkSession, tables_dir: str, ttl_seconds: int = T
         timed,
         ["key", "stream"],
         ["seq"],
-        seq_chunk("seq"),
         F.lit(1).cast("long"),
         "arrival_ts",
         ttl_seconds * 1_000_000,
@@ -229,9 +224,9 @@ FROM s
 """
 
 
-def lateness_audit(timed: DataFrame, delay_ms: int = TIMED_WATERMARK_DELAY_MS, chunk_size: int = SEQ_CHUNK) -> DataFrame:
+def lateness_audit(timed: DataFrame, delay_ms: int = TIMED_WATERMARK_DELAY_MS) -> DataFrame:
     """Per line: the bounded-disorder watermark of its stream before it, and whether it is late."""
-    s = keyed_scan(timed, ["stream"], ["seq"], seq_chunk("seq", chunk_size), [Scan("_max", "max", F.col("ts"), inclusive=False)])
+    s = keyed_scan(timed, ["stream"], ["seq"], [Scan("_max", "max", F.col("ts"), inclusive=False)])
     wm = F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("_max"), F.lit(0).cast("long"))) - delay_ms
     s = s.withColumn("watermark", wm)
     late = F.col("ts") < F.col("watermark")
@@ -262,15 +257,14 @@ SELECT stream, seq, ts, wm AS watermark, ts < wm AS is_late FROM w
 """
 
 
-def lateness_prev_max(timed: DataFrame, delay_ms: int = TIMED_WATERMARK_DELAY_MS, chunk_size: int = SEQ_CHUNK) -> DataFrame:
+def lateness_prev_max(timed: DataFrame, delay_ms: int = TIMED_WATERMARK_DELAY_MS) -> DataFrame:
     """Variant audit: the watermark moves only at a new maximum, to the previous maximum minus the delay."""
-    chunk = seq_chunk("seq", chunk_size)
     a = keyed_scan(
-        timed, ["stream"], ["seq"], chunk, [Scan("_max", "max", F.col("ts"), inclusive=False)], materialize=True
+        timed, ["stream"], ["seq"], [Scan("_max", "max", F.col("ts"), inclusive=False)], keep_ranges=True
     )
     before = F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("_max"), F.lit(0).cast("long")))
     a = a.withColumn("_set", F.when(F.col("ts") > before, before - delay_ms))
-    b = keyed_scan(a, ["stream"], ["seq"], chunk, [Scan("_wm", "last", F.col("_set"), inclusive=False)])
+    b = keyed_scan(a, ["stream"], ["seq"], [Scan("_wm", "last", F.col("_set"), inclusive=False)])
     wm = F.coalesce(F.col("_wm"), F.lit(-delay_ms).cast("long"))
     return b.select("stream", "seq", "ts", wm.alias("watermark"), (F.col("ts") < wm).alias("is_late"))
 
@@ -296,13 +290,12 @@ FROM w
 """
 
 
-def combined_watermark(timed: DataFrame, delay_ms: int = TIMED_WATERMARK_DELAY_MS, chunk_size: int = SEQ_CHUNK) -> DataFrame:
+def combined_watermark(timed: DataFrame, delay_ms: int = TIMED_WATERMARK_DELAY_MS) -> DataFrame:
     """After each line, each stream's watermark and the pair's (the slower of the two)."""
     s = keyed_scan(
         timed,
         [],
         ["seq"],
-        seq_chunk("seq", chunk_size),
         [
             Scan("_ml", "max", F.when(F.col("stream") == "left", F.col("ts"))),
             Scan("_mr", "max", F.when(F.col("stream") == "right", F.col("ts"))),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.timefmt import millis_to_timestamp
-from rillflow.operators.scan import GLOBAL_TIME_CHUNK_SECONDS, Scan, keyed_scan, time_chunk
+from rillflow.operators.scan import Scan, keyed_scan
 from rillflow.plans.feeds import PARSED_ORDERS_SQL
 from rillflow.sources import kafka
 from rillflow.sources.tables import load
@@ -97,21 +97,16 @@ def order_window_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_lists(_orders(spark, tables_dir))
 
 
-def with_arrival_watermark(
-    orders_df: DataFrame,
-    delay_ms: int = WATERMARK_DELAY_MS,
-    chunk_seconds: int = GLOBAL_TIME_CHUNK_SECONDS,
-) -> DataFrame:
+def with_arrival_watermark(orders_df: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Add ``watermark``: the largest earlier order time minus the delay, in arrival order.
 
-    A global running maximum, computed per time chunk of the record timestamp
-    and carried across chunks, so no task sees more than one chunk.
+    A global running maximum, computed in ranges of equal size along the
+    arrival order and carried from one to the next, so no task sees more than one.
     """
     scanned = keyed_scan(
         orders_df,
         keys=[],
         order=["timestamp", "partition", "offset"],
-        chunk=time_chunk("timestamp", chunk_seconds),
         scans=[Scan("_max_before", "max", F.col("orderTime"), inclusive=False)],
     )
     return scanned.withColumn("watermark", F.try_subtract("_max_before", F.lit(delay_ms))).drop("_max_before")

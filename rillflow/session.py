@@ -8,7 +8,9 @@ shuffle partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,3 +57,11 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | No
 def job_folder(spark: SparkSession) -> str:
     """Shared folder for tables a job run writes: the checkpoint folder, else the warehouse."""
     return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the job folder and read it back, which cuts its lineage."""
+    spark = df.sparkSession
+    path = f"{job_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

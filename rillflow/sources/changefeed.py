@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.timefmt import utc_day
-from rillflow.operators.scan import SEQ_CHUNK, Scan, keyed_scan, seq_chunk
+from rillflow.operators.scan import Scan, keyed_scan
 
 OPS = ["r", "c", "u", "d"]
 
@@ -132,7 +132,7 @@ def daily_counts(changes: DataFrame) -> DataFrame:
     )
 
 
-def name_validity(changes: DataFrame, seq_chunk_size: int = SEQ_CHUNK) -> DataFrame:
+def name_validity(changes: DataFrame) -> DataFrame:
     """History of user names: each added image with the arrival times it held from and until.
 
     ``valid_to`` is the arrival of the id's next change; null while still current.
@@ -144,7 +144,6 @@ def name_validity(changes: DataFrame, seq_chunk_size: int = SEQ_CHUNK) -> DataFr
         rev,
         keys=["id"],
         order=["_rseq", "_rw"],
-        chunk=-seq_chunk("seq", seq_chunk_size),
         scans=[Scan("valid_to", "last", F.col("arrival_ts"), inclusive=False)],
     )
     return scanned.where("is_add").select(

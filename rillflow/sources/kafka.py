@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.jsonfields import is_json_object, json_int32_field, json_object, json_string_field
 from rillflow.functions.text import split_fields, strict_int
 from rillflow.functions.timefmt import millis_to_timestamp
-from rillflow.operators.scan import SEQ_CHUNK, Scan, keyed_scan, seq_chunk
+from rillflow.operators.scan import Scan, keyed_scan
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -162,7 +162,7 @@ def order_line_rejects(records: DataFrame) -> DataFrame:
     return d.select("partition", "offset", "timestamp", value_text(d).alias("value_text"))
 
 
-def partition_summary(records: DataFrame, offset_chunk: int = SEQ_CHUNK) -> DataFrame:
+def partition_summary(records: DataFrame) -> DataFrame:
     """Per topic partition: records, copies, offset range and gaps, tombstones, time range
     and how many records are older than the record at the next lower present offset.
     """
@@ -175,7 +175,6 @@ def partition_summary(records: DataFrame, offset_chunk: int = SEQ_CHUNK) -> Data
         per_record,
         keys=["topic", "partition"],
         order=["offset"],
-        chunk=seq_chunk("offset", offset_chunk),
         scans=[Scan("prev_ts", "last", F.col("timestamp"), inclusive=False)],
     )
     return scanned.groupBy("topic", "partition").agg(

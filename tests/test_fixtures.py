@@ -55,11 +55,11 @@ def _msgs(spark, rows):
     )
 
 
-@pytest.mark.parametrize("chunk_seconds", [60, 5])
-def test_first_arrival_trace(spark, chunk_seconds):
+@pytest.mark.parametrize("ranges", [None, 3])
+def test_first_arrival_trace(spark, ranges):
     facts = _facts(spark, [(2, 10, 1, "p"), (3, 20, 2, "q"), (5, 40, 2, "r"), (7, 60, 1, "s"), (10, 110, 2, "t")])
     msgs = _msgs(spark, [(1, 0, 1, "ann", 1), (4, 30, 2, "bob", 1), (6, 50, 2, "bob", -1), (8, 70, 1, "ann2", 1), (9, 100, 2, "bob2", 1)])
-    got = sorted((r.id, r.name, r.proctime) for r in enrich.first_arrival(facts, msgs, 60, chunk_seconds).collect())
+    got = sorted((r.id, r.name, r.proctime) for r in enrich.first_arrival(facts, msgs, 60, ranges).collect())
     assert got == sorted([(1, "ann", at(0)), (2, "bob", at(30)), (2, "bob", at(50)), (1, "ann2", at(70)), (2, "bob2", at(100))])
 
 

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from rillflow.operators.joins import interval_join
-from rillflow.operators.scan import seq_chunk
+from rillflow.operators.scan import RANGE, in_ranges
 from rillflow.plans import streams
 from tests import bruteforce
 from tests.helpers import _norm
@@ -31,14 +31,14 @@ def _timed_rows(n, seed=3):
 def test_hot_key_time_match_is_exact_and_spread(spark):
     rows = _timed_rows(3000)
     timed = spark.createDataFrame(rows, "stream string, seq long, key string, ts long, arrival_ts timestamp")
-    chunk = 100
-    got = sorted(tuple(_norm(x) for x in r) for r in streams.time_match_rows(timed, 60, chunk).collect())
+    ranges = 30
+    got = sorted(tuple(_norm(x) for x in r) for r in streams.time_match_rows(timed, 60, ranges).collect())
     want = sorted(tuple(_norm(x) for x in r) for r in bruteforce.time_match(rows, 60))
     assert got == want
-    # The hot key's rows fall into many scan partitions, none larger than a chunk of lines.
-    parts = timed.where("key = 'hot'").groupBy("stream", seq_chunk("seq", chunk).alias("c")).count()
-    assert parts.count() > 10
-    assert parts.agg(F.max("count")).first()[0] <= chunk
+    # The hot key's rows fall into many ranges, none much larger than its share of all lines.
+    parts = in_ranges(timed, ["key"], ["seq"], ranges).where("key = 'hot'").groupBy(RANGE).count()
+    assert parts.count() >= 10
+    assert parts.agg(F.max("count")).first()[0] <= 200
 
 
 def test_hot_key_interval_join_equals_plain_join(spark):

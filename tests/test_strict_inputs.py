@@ -8,7 +8,6 @@ from rillflow.functions.jsonfields import is_json_object, json_int32_field, json
 from rillflow.functions.text import split_fields, strict_int
 from rillflow.functions.timefmt import hour_partition_columns, utc_day, utc_hour
 from rillflow.operators.matching import expiring_running_sum
-from rillflow.operators.scan import seq_chunk
 from rillflow.plans.streams import count_match_rows
 from rillflow.plans.window_job import window_aggregates
 
@@ -54,7 +53,7 @@ def test_sums_of_separate_runs_do_not_overflow_together(spark):
     big = 5 * 10**18
     rows = spark.createDataFrame([("k", i, T0 + dt.timedelta(minutes=5 * i), big) for i in range(4)],
                                  "k string, seq long, t timestamp, v long")
-    found = expiring_running_sum(rows, ["k"], ["seq"], seq_chunk("seq", 2), F.col("v"), "t", 60_000_000, "total")
+    found = expiring_running_sum(rows, ["k"], ["seq"], F.col("v"), "t", 60_000_000, "total", ranges=3)
     assert [r.total for r in found.orderBy("seq").collect()] == [big] * 4
 
 
