@@ -4,7 +4,7 @@ Layout under the table root::
 
     _staging/batch=<id>/dt=<day>/tim=<hour>/   rows as they arrive, never read by readers
     _commits/<id>.json                           commit log: watermark and published partitions
-    _versions/c<id>/dt=<day>/tim=<hour>/         compacted versions written by batch <id> (+ _SUCCESS)
+    _versions/c<id>-<attempt>/dt=<day>/tim=<hour>/   compacted versions written by batch <id> (+ _SUCCESS)
 
 Readers go through the catalog, which lists only published partitions, each
 pointing at one version directory. Publishing writes the new version's files
@@ -13,13 +13,15 @@ reader sees the old or the new files of a partition, never both or neither. A Ka
 may repeat a record; copies always fall into the same hour, so compaction
 keeps one row per ``(topic, partition, offset)`` and repeats never reach the
 table. Every step of a micro-batch is keyed by its batch id, which makes a
-replayed batch harmless.
+replayed batch harmless; each attempt writes its versions to a folder of its own,
+so a replay never touches files that readers already see.
 """
 
 from __future__ import annotations
 
 import datetime as dt_
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +68,11 @@ class HourlyTable:
         """Re-register every published partition from the commit log (after a catalog loss)."""
         log = self._latest_log()
         if log and log["published"]:
-            known = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()}
-            self._register(log["published"], known)
+            self._register(log["published"], self._in_catalog())
+
+    def _in_catalog(self) -> set[str]:
+        """Partitions the catalog lists, among them those of an attempt that was never logged."""
+        return {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()}
 
     @staticmethod
     def _spec(part: str) -> str:
@@ -157,7 +162,7 @@ class HourlyTable:
         rows = rows.dropDuplicates(["dt", "tim", *RECORD_COLUMNS])
         files_per_part = F.create_map(*[x for p, n in counts.items() for x in (F.lit(p), F.lit(n))])
         bucket = F.pmod(F.xxhash64(*RECORD_COLUMNS), files_per_part[F.concat_ws("/", "dt", "tim")])
-        out = f"{self.root}/_versions/c{batch_id}"
+        out = f"{self.root}/_versions/c{batch_id}-{uuid.uuid4().hex[:12]}"
         (
             rows.withColumn("_file", bucket)
             .repartition(sum(counts.values()), "dt", "tim", "_file")
@@ -175,8 +180,7 @@ class HourlyTable:
         if register:
             # Catalog first, then the success marker in each partition. A failure in
             # between leaves the batch unlogged, so its replay registers and marks again.
-            known = {f"dt={p.split('/')[0]}/tim={p.split('/')[1]}" for p in previous}
-            self._register(published, known)
+            self._register(published, self._in_catalog())
         for version in published.values():
             self.files.touch(f"{version}/_SUCCESS")
         return published
