@@ -70,6 +70,25 @@ def test_kneser_ney_probabilities_add_up_and_noise_goes(spark):
     assert kneser_ney.verdicts(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_quality_filter_rejects_held_out_toxic_and_junk_texts(spark):
+    rng = random.Random(8)
+    clean = texts(1600, seed=8)
+
+    def mixed(row, insults):
+        # Made up for the test: invented insults take the place of some words.
+        words = [rng.choice(["zwux", "gropf", "blyqq"]) if rng.random() < insults else w for w in row[1].split()]
+        return " ".join(words)
+
+    toxic = [(10_000 + r[0], mixed(r, 0.04), *r[2:]) for r in texts(200, seed=9)]
+    junk = [(20_000 + r[0], r[1][:60] + " click here >> " * 20, *r[2:]) for r in texts(200, seed=10)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1200)], "doc_id long, quality int, toxic int")
+    found = kneser_ney.verdicts(spark.createDataFrame(clean + toxic + junk, DOCS), labels).collect()
+    gone = [r.doc_id for r in found if not r.kept]
+    assert len([i for i in gone if 1200 <= i < 1600]) <= 8
+    assert len([i for i in gone if 10_000 <= i < 20_000]) >= 150
+    assert len([i for i in gone if i >= 20_000]) >= 180
+
+
 def test_pseudo_likelihood_prefers_text_to_shuffled_text(spark):
     rng, rows = random.Random(3), texts(150)
     weights = pseudo_likelihood.train(spark.createDataFrame(rows, DOCS))
