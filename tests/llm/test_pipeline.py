@@ -24,3 +24,11 @@ def test_each_step_takes_effect(spark, scratch_dir):
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.MULTILINGUAL_RANKS))
     decoded = b"".join(tokens[t] for t in array("I", bytes(found[42].token_ids)))
     assert decoded.decode() == texts[2][:200] + " "
+
+
+def test_copies_with_a_fifth_of_new_shingles_go(spark, scratch_dir):
+    words = sentence(random.Random(6), 204, vocabulary=10**9)
+    # 200 shingles each; 180 of them in common make a similarity of 180 / 220 = 0.82.
+    copy = words[:184] + sentence(random.Random(7), 20, vocabulary=10**9)
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", 0) for i, t in enumerate([words, copy])], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()] == [0]
