@@ -24,7 +24,7 @@ from rillflow.llm.textarrays import BYTE_BASE, BYTE_VALUES, SpanHash, text_block
 
 MAX_PIECE = 10
 MAX_WORD = 24
-MAX_TRAINING_DOCS = 20_000
+DOCS_PER_LANGUAGE = 5_000
 ROUNDS = 3
 UNDETERMINED = "und"
 
@@ -164,14 +164,17 @@ def _count_pieces(pieces: Pieces, langs: list[str], p: np.ndarray):
 def train(labelled: DataFrame, pieces: Pieces) -> tuple[list[str], np.ndarray]:
     """Languages, and the probability of each piece in each of them.
 
-    ``labelled`` has ``doc_id, text, lang``. About ``MAX_TRAINING_DOCS`` of its
-    rows, picked by hash, are used.
+    ``labelled`` has ``doc_id, text, lang``. Languages with up to
+    ``DOCS_PER_LANGUAGE`` rows are learned from all of them, others from about
+    that many, picked by hash.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = MAX_TRAINING_DOCS / max(usable.count(), MAX_TRAINING_DOCS)
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-    sample = written(usable.where(picked).select("text", "lang"), "labelled-texts")
-    langs = sorted(r.lang for r in sample.select("lang").distinct().collect())
+    sizes = written(usable.groupBy("lang").agg(F.count("*").alias("n_docs")), "language-sizes")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    picked = usable.join(F.broadcast(sizes), "lang").where(place * F.col("n_docs") < DOCS_PER_LANGUAGE)
+    # Every row of a language with fewer documents passes, as its place is below 1.
+    sample = written(picked.select("text", "lang"), "labelled-texts")
+    langs = sorted(r.lang for r in sizes.collect())
     p = np.full((len(pieces), len(langs)), 1.0 / len(pieces))
     for _ in range(ROUNDS if langs else 0):
         counts = sample.mapInArrow(_count_pieces(pieces, langs, p), "piece long, k long, n double")

@@ -40,6 +40,20 @@ def test_language_of_held_out_texts(spark):
     assert language_id.held_out_predictions(frame(spark, []), tokens).count() == 0
 
 
+def test_rare_language_of_a_large_table_is_learned(spark):
+    rare = F.col("id") % 200_000 == 7
+    docs = spark.range(600_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(rare, "schlung berich").otherwise("kato miren").alias("text"),
+        F.when(rare, "bb").otherwise("aa").alias("lang"),
+    )
+    pieces = language_id.Pieces([])
+    langs, p = language_id.train(docs, pieces)
+    assert langs == ["aa", "bb"]
+    found = language_id.predict(docs.where(rare), langs, pieces, p)
+    assert [r.lang_pred for r in found.collect()] == ["bb"] * 3
+
+
 def test_forward_sums_all_segmentations():
     pieces = language_id.Pieces([b"ab", b"abc", b" a"])
     p = np.random.default_rng(1).random((len(pieces), 1))
