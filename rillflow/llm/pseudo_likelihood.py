@@ -1,13 +1,15 @@
 """Language-model scores by masked pseudo-likelihood.
 
-A small neural network predicts each symbol of a text from the two symbols on
-either side of it. The log-probabilities of all symbols, added up, score the
-document: well-formed text of the corpus scores high, noise scores low.
-
-Symbols come from an alphabet of 32, so a window of five is one of 32**5. The
-whole corpus is counted by window first; the network is trained on those
-counts, in parts all over the cluster whose weights are averaged after each
-round. For scoring, each task works out a window's prediction once and keeps it.
+A small neural network predicts each byte of a text from the three bytes on
+either side of it. The log-probabilities of all bytes, added up, score the
+document: well-formed text of the corpus scores high, noise scores low. Bytes
+of UTF-8 keep the letters of every script apart.
+
+A window of seven bytes fits one 64-bit number. The whole corpus is counted by
+window first; the network is trained on those counts, in parts all over the
+cluster whose weights are averaged after each round. The number of parts and
+training steps grows with the corpus, and every window in it is used. For
+scoring, each task keeps the predictions of windows it has met.
 """
 
 from __future__ import annotations
@@ -21,23 +23,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.llm.shared import written
-from rillflow.llm.symbols import BITS, SIZE, padded, row_sums, symbols
-from rillflow.llm.textarrays import text_blocks
+from rillflow.llm.symbols import padded, row_sums
+from rillflow.llm.textarrays import mix, text_blocks
 
-AROUND = (-2, -1, 1, 2)
+BITS, SIZE = 8, 256
+AROUND = (-3, -2, -1, 1, 2, 3)
 EMBEDDING, HIDDEN = 8, 64
-ROUNDS, STEPS, BATCH, RATE = 4, 300, 2048, 0.003
-PART_WINDOWS = 200_000
+ROUNDS, BATCH, RATE = 4, 2048, 0.003
+# Small corpora are gone through several times, until each round has so many steps.
+LEAST_STEPS = 100
+PART_SYMBOLS = 16_000_000
+# Up to so many occurrences of a window are one training example that weighs as much as all of them.
+TOGETHER = 16
+SLOT_BITS = 22
 
 
 def window_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every symbol the number made of its four neighbours and itself; row offsets."""
-    codes, rows = symbols(data, offsets)
-    line, at = padded(codes, rows, 2)
+    """For every byte the number made of its six neighbours and itself; row offsets."""
+    line, at = padded(data, offsets, len(AROUND) // 2)
+    line = line.astype(np.int64)
     found = line[at]
     for place, near in enumerate(AROUND, 1):
         found = found | (line[at + near] << (BITS * place))
-    return found, rows
+    return found, offsets
 
 
 def initial_weights(seed: int = 7) -> list[np.ndarray]:
@@ -65,7 +73,7 @@ def _layers(weights: list[np.ndarray], windows: np.ndarray):
 
 
 def log_probability(weights: list[np.ndarray], windows: np.ndarray) -> np.ndarray:
-    """Log-probability of each window's middle symbol given its neighbours."""
+    """Log-probability of each window's middle byte given its neighbours."""
     found = np.empty(len(windows), dtype=np.float32)
     for at in range(0, len(windows), 1 << 14):
         part = windows[at : at + (1 << 14)]
@@ -73,28 +81,37 @@ def log_probability(weights: list[np.ndarray], windows: np.ndarray) -> np.ndarra
     return found
 
 
-def gradients(weights: list[np.ndarray], windows: np.ndarray) -> list[np.ndarray]:
-    """Gradients of the mean negative log-probability."""
+def gradients(weights: list[np.ndarray], windows: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Gradients of the negative log-probability, averaged over all occurrences of the windows."""
     embedding, hidden, _, out, _ = weights
     near, inputs, active, scores = _layers(weights, windows)
     wrong = np.exp(scores)
     wrong[np.arange(len(windows)), windows & (SIZE - 1)] -= 1
-    wrong /= len(windows)
+    wrong *= (counts / counts.sum()).astype(np.float32)[:, None]
     back = (wrong @ out.T) * (1 - active**2)
     embedded = np.zeros_like(embedding)
     np.add.at(embedded, near, (back @ hidden.T).reshape(len(windows), len(AROUND), EMBEDDING))
     return [embedded, inputs.T @ back, back.sum(axis=0), active.T @ wrong, wrong.sum(axis=0)]
 
 
-def descend(weights: list[np.ndarray], windows: np.ndarray, counts: np.ndarray, steps: int, seed: int):
-    """Weights after ``steps`` of Adam on batches drawn in proportion to ``counts``."""
-    rng = np.random.default_rng(seed)
+def examples(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows and their weights, which add up to ``counts``, in an order that is always the same."""
+    order = np.argsort(windows)
+    windows, counts = windows[order], counts[order]
+    times = -(-counts // TOGETHER)
+    mixed = np.random.default_rng(0).permutation(int(times.sum()))
+    return np.repeat(windows, times)[mixed], np.repeat(counts / times, times)[mixed]
+
+
+def descend(weights: list[np.ndarray], windows: np.ndarray, counts: np.ndarray, turn: int) -> list[np.ndarray]:
+    """Weights after round ``turn`` of Adam; all rounds together use every occurrence of every window."""
+    windows, counts = examples(windows, counts)
     weights = [w.copy() for w in weights]
     mean, spread = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    up_to = np.cumsum(counts)
+    steps = max(LEAST_STEPS, -(-len(windows) // (ROUNDS * BATCH)))
     for step in range(1, steps + 1):
-        batch = windows[np.searchsorted(up_to, rng.integers(up_to[-1], size=BATCH), "right")]
-        for i, g in enumerate(gradients(weights, batch)):
+        batch = (np.arange(BATCH) + (turn * steps + step - 1) * BATCH) % len(windows)
+        for i, g in enumerate(gradients(weights, windows[batch], counts[batch])):
             mean[i] += 0.1 * (g - mean[i])
             spread[i] += 0.001 * (g * g - spread[i])
             weights[i] -= RATE * (mean[i] / (1 - 0.9**step)) / (np.sqrt(spread[i] / (1 - 0.999**step)) + 1e-8)
@@ -102,21 +119,18 @@ def descend(weights: list[np.ndarray], windows: np.ndarray, counts: np.ndarray,
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows, counts = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
     for batch in batches:
         for _, data, offsets in text_blocks(batch.column("text"), 1 << 22):
-            own, n = np.unique(window_codes(data, offsets)[0], return_counts=True)
-            windows, place = np.unique(np.concatenate([windows, own]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), minlength=len(windows)).astype(np.int64)
-    yield pa.RecordBatch.from_pydict({"window": windows, "n": counts})
+            windows, counts = np.unique(window_codes(data, offsets)[0], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"window": windows, "n": counts})
 
 
-def _train_part(weights: list[np.ndarray], seed: int):
+def _train_part(weights: list[np.ndarray], turn: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column("window").to_numpy(), b.column("n").to_numpy()) for b in batches if len(b)]
         if parts:
             windows, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-            new = descend(weights, windows, counts, STEPS, seed)
+            new = descend(weights, windows, counts, turn)
             flat = np.concatenate([w.ravel() for w in new]).astype(np.float64) * float(counts.sum())
             yield pa.RecordBatch.from_pydict({
                 "place": np.arange(len(flat) + 1), "value": np.append(flat, float(counts.sum()))
@@ -127,13 +141,15 @@ def _train_part(weights: list[np.ndarray], seed: int):
 
 def train(docs: DataFrame) -> list[np.ndarray]:
     """Network weights learned from the windows of every text in ``docs``."""
-    counts = docs.select("text").mapInArrow(_count, "window int, n long")
+    counts = docs.select("text").mapInArrow(_count, "window long, n long")
     windows = written(counts.groupBy("window").agg(F.sum("n").alias("n")), "window-counts")
     weights = initial_weights()
-    # Every part takes the same number of steps, so there are only as many as the windows fill.
-    size = -(-windows.count() // PART_WINDOWS) or 1
-    for seed in range(ROUNDS):
-        parts = windows.repartition(size).mapInArrow(_train_part(weights, seed), "place long, value double")
+    total = windows.agg(F.sum("n")).first()[0] or 0
+    size = -(-total // PART_SYMBOLS) or 1
+    for turn in range(ROUNDS):
+        # By number, so that a part has the same windows in every round.
+        own = windows.repartition(size, "window")
+        parts = own.mapInArrow(_train_part(weights, turn), "place long, value double")
         table = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
         if not len(table):
             break
@@ -145,7 +161,7 @@ def train(docs: DataFrame) -> list[np.ndarray]:
 
 
 def score(docs: DataFrame, weights: list[np.ndarray]) -> DataFrame:
-    """``docs`` with ``n_symbols``, ``log_likelihood`` (the sum over all symbols) and their ratio ``mean_log_p``.
+    """``docs`` with ``n_symbols`` (bytes), ``log_likelihood`` (the sum over all of them) and their ratio ``mean_log_p``.
 
     Null and empty texts have no symbols, a sum of 0 and a null mean.
     """
@@ -154,15 +170,20 @@ def score(docs: DataFrame, weights: list[np.ndarray]) -> DataFrame:
     @F.arrow_udf(T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType())]))
     def likelihood(texts: pa.Array) -> pa.Array:
         if not loaded:
-            loaded.append(np.zeros(SIZE**5, dtype=np.float32))  # 0 stands for not worked out yet
-        known, sizes, totals = loaded[0], [], []
+            # Window and prediction by slot; later windows overwrite earlier ones. No prediction is above 0.
+            loaded.extend([np.zeros(1 << SLOT_BITS, dtype=np.int64), np.ones(1 << SLOT_BITS, dtype=np.float32)])
+        (keys, known), sizes, totals = loaded, [], []
         for _, data, offsets in text_blocks(texts):
             windows, rows = window_codes(data, offsets)
-            values = known[windows]
-            new = np.unique(windows[values == 0])
-            if len(new):
-                known[new] = np.minimum(log_probability(weights, new), -1e-9)
-                values = known[windows]
+            slots = (mix(windows.view(np.uint64)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            values = known[slots]
+            missing = np.flatnonzero((keys[slots] != windows) | (values > 0))
+            if len(missing):
+                new, first, back = np.unique(windows[missing], return_index=True, return_inverse=True)
+                found = log_probability(weights, new)
+                values[missing] = found[back]
+                at = slots[missing[first]]
+                keys[at], known[at] = new, found
             sizes.append(np.diff(rows))
             totals.append(row_sums(values, rows))
         columns = [np.concatenate([np.zeros(0, t), *x]) for x, t in ((sizes, np.int64), (totals, np.float64))]

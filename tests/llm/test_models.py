@@ -114,6 +114,35 @@ def test_pseudo_likelihood_prefers_text_to_shuffled_text(spark):
     assert mean[500] is None
 
 
+def test_pseudo_likelihood_tells_letters_of_other_scripts_apart(spark):
+    # Made up for the test: the invented languages in Greek letters.
+    greek = str.maketrans("abcehgiklmnorstuABCEHGIKLMNORSTU", "αβψεηγικλμνορστυΑΒΨΕΗΓΙΚΛΜΝΟΡΣΤΥ")
+    rng, rows = random.Random(3), [(r[0], r[1].translate(greek), *r[2:]) for r in texts(170)]
+    weights = pseudo_likelihood.train(spark.createDataFrame(rows[:150], DOCS))
+    fresh = rows[150:]
+    mixed = [(1000 + r[0], " ".join("".join(rng.sample(w, len(w))) for w in r[1].split()), *r[2:]) for r in fresh]
+    scored = pseudo_likelihood.score(spark.createDataFrame(fresh + mixed, DOCS), weights)
+    mean = {r.doc_id: r.mean_log_p for r in scored.collect()}
+    assert all(mean[r[0]] > mean[1000 + r[0]] for r in fresh)
+
+
+def test_pseudo_likelihood_training_uses_every_occurrence(monkeypatch):
+    seen = {}
+
+    def noted(weights, windows, counts):
+        for window, n in zip(windows.tolist(), counts.tolist(), strict=True):
+            seen[window] = seen.get(window, 0) + n
+        return [np.zeros_like(w) for w in weights]
+
+    monkeypatch.setattr(pseudo_likelihood, "gradients", noted)
+    windows = np.arange(900_000)
+    counts = windows % 40 + 1
+    for turn in range(pseudo_likelihood.ROUNDS):
+        pseudo_likelihood.descend(pseudo_likelihood.initial_weights(), windows, counts, turn)
+    assert len(seen) == len(windows)
+    assert all(seen[w] >= n - 1e-6 for w, n in zip(windows.tolist(), counts.tolist(), strict=True))
+
+
 def base_signals(text):
     """Counts by their definition."""
     words, lines = words_of(text), [x for x in (text or "").split("\n") if words_of(x)]
