@@ -196,9 +196,9 @@ def window_orders_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the Window job has emitted after stops and restarts: the uninterrupted result.
+    """The rows that an uninterrupted Window job emits, which a restarted one should match.
 
-    The streaming job's checkpoints make replayed batches idempotent, so its
-    final outputs equal ``window_orders_route``.
+    Worked out from the table; no stream runs here. With late orders the
+    streaming job can emit other rows, see ``streaming.windows``.
     """
     return window_orders_route(spark, tables_dir)
