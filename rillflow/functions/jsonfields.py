@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from rillflow.functions.text import lenient_int32
 
+# Only what the JSON standard allows: no quotes other than double ones, no NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -25,7 +27,7 @@ def is_json_object(text: Column) -> Column:
 
     As the first of two elements of an array, it must leave the second one whole.
     """
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end"]')), "array<string>")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end"]')), "array<string>", STRICT)
     return text.rlike(r"\A\s*\{") & (F.size(parts) == 2) & F.coalesce(F.get(parts, F.lit(1)) == "#end", F.lit(False))
 
 
@@ -35,7 +37,7 @@ def json_object(text: Column, names: Sequence[str]) -> Column:
     Of a repeated field one value counts, whatever the session's settings.
     """
     fields = T.StructType([T.StructField(name, T.VariantType()) for name in names])
-    return F.when(is_json_object(text), F.from_json(text, fields))
+    return F.when(is_json_object(text), F.from_json(text, fields, STRICT))
 
 
 def _field_type(obj: Column, name: str) -> Column:

@@ -26,10 +26,10 @@ msgs AS (
   FROM ch WHERE op IN ('r', 'c') AND after IS NOT NULL
   UNION ALL
   SELECT seq, op, before.id, before.name, -1, commit_ts, arrival_ts
-  FROM ch WHERE op = 'u' AND before IS NOT NULL AND after IS NOT NULL
+  FROM ch WHERE op = 'u' AND before IS NOT NULL
   UNION ALL
   SELECT seq, op, after.id, after.name, 1, commit_ts, arrival_ts
-  FROM ch WHERE op = 'u' AND before IS NOT NULL AND after IS NOT NULL
+  FROM ch WHERE op = 'u' AND after IS NOT NULL
   UNION ALL
   SELECT seq, op, before.id, before.name, -1, commit_ts, arrival_ts
   FROM ch WHERE op = 'd' AND before IS NOT NULL

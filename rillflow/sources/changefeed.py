@@ -25,40 +25,35 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def _message(weight: int, image: str) -> Column:
-    return F.struct(
-        F.lit(weight).alias("weight"),
-        F.col(f"{image}.id").alias("id"),
-        F.col(f"{image}.name").alias("name"),
+    """The message one row image gives; null when the change carries no such image."""
+    return F.when(
+        F.col(image).isNotNull(),
+        F.struct(
+            F.lit(weight).alias("weight"),
+            F.col(f"{image}.id").alias("id"),
+            F.col(f"{image}.name").alias("name"),
+        ),
     )
 
 
-def _messages(changes: DataFrame) -> Column:
+def _messages() -> Column:
     op = F.col("op")
-    return (
+    return F.array_compact(
         F.when(op.isin("r", "c"), F.array(_message(1, "after")))
         .when(op == "u", F.array(_message(-1, "before"), _message(1, "after")))
         .when(op == "d", F.array(_message(-1, "before")))
     )
 
 
-def _needed_images_present(changes: DataFrame) -> Column:
-    op = F.col("op")
-    return (
-        F.when(op.isin("r", "c"), F.col("after").isNotNull())
-        .when(op == "u", F.col("before").isNotNull() & F.col("after").isNotNull())
-        .when(op == "d", F.col("before").isNotNull())
-        .otherwise(F.lit(False))
-    )
-
-
 def signed_changes(changes: DataFrame) -> DataFrame:
     """Retract stream of the user table: one message per image a change adds or retracts.
 
-    Columns ``seq, op, id, name, weight, is_add, commit_ts, arrival_ts``. Changes
-    with an unknown operation or a missing needed image are not emitted.
+    Columns ``seq, op, id, name, weight, is_add, commit_ts, arrival_ts``. A missing
+    image gives no message, while the other image of the same update still gives its
+    own. Changes with an unknown operation give none.
     """
-    d = distinct_changes(changes).where(_needed_images_present(changes))
-    m = d.select("seq", "op", "commit_ts", "arrival_ts", F.explode(_messages(d)).alias("m"))
+    d = distinct_changes(changes)
+    m = d.select("seq", "op", "commit_ts", "arrival_ts", F.explode(_messages()).alias("m"))
     return m.select(
         "seq",
         "op",
@@ -74,7 +69,7 @@ def signed_changes(changes: DataFrame) -> DataFrame:
 def state_messages(changes: DataFrame) -> DataFrame:
     """Messages that act on table state: each present image with a non-null id acts alone."""
     d = distinct_changes(changes)
-    m = d.select("seq", "arrival_ts", F.explode(_messages(d)).alias("m"))
+    m = d.select("seq", "arrival_ts", F.explode(_messages()).alias("m"))
     return m.select("seq", "arrival_ts", "m.id", "m.name", "m.weight").where(F.col("id").isNotNull())
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rillflow.plans import enrich, feeds, ingest, streams, three_way, users, window_job
+from rillflow.plans import enrich, feeds, ingest, orders, streams, three_way, users, visits, window_job
 from tests.helpers import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -64,6 +64,11 @@ CASES = [
     (streams.match_rate_by_hour, streams.MATCH_RATE_BY_HOUR_SQL),
     (streams.time_match, streams.TIME_MATCH_SQL),
     (enrich.enrich_first_arrival, enrich.ENRICH_FIRST_ARRIVAL_SQL),
+    (visits.user_sessions, visits.USER_SESSIONS_SQL),
+    (visits.abandoned_carts, visits.ABANDONED_CARTS_SQL),
+    (visits.user_retention, visits.USER_RETENTION_SQL),
+    (orders.top_goods_sliding, orders.TOP_GOODS_SQL),
+    (orders.order_wide_table, orders.ORDER_WIDE_TABLE_SQL),
 ]
 
 

@@ -10,13 +10,15 @@ from rillflow.functions.timefmt import hour_partition_columns, utc_day, utc_hour
 from rillflow.operators.matching import expiring_running_sum
 from rillflow.plans.streams import count_match_rows
 from rillflow.plans.window_job import window_aggregates
+from rillflow.sources.changefeed import signed_changes
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def test_one_json_object(spark):
     good = ['{"a":1}', ' {"a":1}\t\n', '{"a":1,"a":2}', "{}"]
-    bad = ['{"a":1} {"a":2}', '{"a":1} junk}', "[1]", "", " ", '{"a":1', "{oops", '{"a":1},{"b":2}', "7", "null"]
+    bad = ['{"a":1} {"a":2}', '{"a":1} junk}', "[1]", "", " ", '{"a":1', "{oops", '{"a":1},{"b":2}', "7", "null",
+           "{'name':'x'}", '{"id":NaN}', '{"a":Infinity}']
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
     found = {r.t for r in rows.where(is_json_object(F.col("t"))).collect()}
     assert found == set(good)
@@ -68,3 +70,13 @@ def test_extreme_order_times_do_not_stop_the_windows(spark):
     rows = [(1, 2**63 - 1, 5), (1, -(2**63), 5), (1, 7_000, 5)]
     found = window_aggregates(spark.createDataFrame(rows, "orderId int, orderTime long, goodId int"))
     assert sum(r.orders for r in found.collect()) == 3
+
+
+def test_a_missing_image_leaves_the_other_one_its_message(spark):
+    changes = spark.createDataFrame(
+        [(1, "u", None, (7, "new")), (2, "u", (7, "new"), None), (3, "u", (7, "a"), (7, "a")), (4, "d", None, None),
+         (5, "c", (7, "old"), (8, None)), (6, "x", (1, "a"), (1, "b"))],
+        "seq long, op string, before struct<id: long, name: string>, after struct<id: long, name: string>",
+    ).selectExpr("*", "timestamp_seconds(0) AS commit_ts", "timestamp_seconds(0) AS arrival_ts")
+    found = signed_changes(changes).select("seq", "weight", "id", "name").orderBy("seq", "weight").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 7, "new"), (2, -1, 7, "new"), (3, -1, 7, "a"), (3, 1, 7, "a"), (5, 1, 8, None)]
