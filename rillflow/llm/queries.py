@@ -11,7 +11,9 @@ from rillflow.llm import (
     decontamination,
     kneser_ney,
     language_id,
+    license_scan,
     minmax_dedup,
+    phrases,
     pseudo_likelihood,
     sharding,
     substring_dedup,
@@ -75,3 +77,13 @@ def weigh_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near duplicates that every document belongs to."""
     return minmax_dedup.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best phrases of two or three words of every language."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document names."""
+    return license_scan.license_labels(table(spark, tables_dir, "documents"))
