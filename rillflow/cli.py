@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rillflow.plans import enrich, feeds, ingest, streams, three_way, users, window_job
+from rillflow.plans import enrich, feeds, ingest, orders, streams, three_way, users, visits, window_job
 
-_MODULES = [feeds, users, ingest, window_job, streams, enrich, three_way]
+_MODULES = [feeds, users, visits, orders, ingest, window_job, streams, enrich, three_way]
 
 
 def available() -> dict:

@@ -203,24 +203,27 @@ FROM ({DECODED_BEHAVIOR_SQL})
 """
 
 
-def compact_partition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the hourly table after every partition, pending ones included, is compacted.
-
-    The ingest rows are staged as one batch; committed hours are compacted and
-    published, pending hours are compacted without being published. The rows
-    read back are the same multiset as before, each in its own partition.
-    """
-    import uuid
-
+def _ingested_table(spark: SparkSession, tables_dir: str, job: str):
+    """The hourly table after all records went into it as one batch: committed hours are compacted and published."""
     from rillflow.sinks.hourly_table import HourlyTable
     from rillflow.streaming.ingest import ingest_rows
 
-    root = _scratch_root(spark, "compact")
-    table = HourlyTable(spark, f"hourly_compact_{uuid.uuid4().hex[:12]}", f"{root}/table")
+    root = _scratch_root(spark, job)
+    table = HourlyTable(spark, f"hourly_{root.rsplit('-', 1)[1][:12]}", f"{root}/table")
     table.create_if_missing()
     rows = ingest_rows(load(spark, tables_dir, "behavior_log")).persist()
     table.write_batch(rows, 0)
     rows.unpersist()
+    return table
+
+
+def compact_partition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the hourly table after every partition, pending ones included, is compacted.
+
+    Pending hours are compacted without being published. The rows read back are
+    the same multiset as before, each in its own partition.
+    """
+    table = _ingested_table(spark, tables_dir, "compact")
     pending = table.compact_pending(1)
     out = table.read().select("name", "id", "dt", "tim")
     for part, version in pending.items():
@@ -233,24 +236,23 @@ def compact_partition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def ingest_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the streaming ingest, stop it, restart it from its checkpoint, and read the table.
+def partition_files(table: DataFrame) -> DataFrame:
+    """Rows, data files and their bytes for each hour partition: ``dt, tim, rows, files, bytes``.
 
-    The restart resumes from the stored source offsets; replayed batches are
-    skipped by the table's commit log, so the rows equal an uninterrupted run.
+    ``table`` is read from files partitioned by ``dt, tim``. Spark tells for each row
+    the file it comes from, so exactly the files that a reader opens are counted.
     """
-    import uuid
+    per_file = table.groupBy("dt", "tim", F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes")
+    )
+    return per_file.groupBy("dt", "tim").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes")
+    )
 
-    from rillflow.sinks.hourly_table import HourlyTable
-    from rillflow.sources.tables import load_stream
-    from rillflow.streaming.ingest import start_ingest
-
-    root = _scratch_root(spark, "ingest")
-    table = HourlyTable(spark, f"hourly_ingest_{uuid.uuid4().hex[:12]}", f"{root}/table")
-    for _ in range(2):
-        stream = load_stream(spark, tables_dir, "behavior_log", max_files_per_trigger=1)
-        start_ingest(stream, table, f"{root}/checkpoint", available_now=True).awaitTermination()
-    return table.read().select("name", "id", "dt", "tim")
+
+def hourly_partition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data files of every published hour after compaction, to check their sizes against the target."""
+    return partition_files(_ingested_table(spark, tables_dir, "files").read())
 
 
 # --- Commit events of micro-batches ----------------------------------------------------------------

@@ -10,6 +10,8 @@ to the side output otherwise. Left records also set deadlines (timers).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -423,3 +425,43 @@ SELECT key, stream, seq, ts, CAST(own AS BIGINT) AS own_total, CAST(CASE WHEN li
        CASE WHEN live THEN 'main' ELSE 'side' END AS route
 FROM z
 """
+
+
+# --- State of the running Time-match job --------------------------------------------------------
+
+TIME_MATCH_LIVE_STATE_SQL = f"""
+WITH t AS ({TIME_MATCH_SQL}),
+w AS (SELECT t.*, l.arrival_ts FROM t JOIN timed_lines l USING (seq)),
+s AS (SELECT key, stream, arg_max(own_total, seq) AS total, arg_max(arrival_ts, seq) AS written FROM w GROUP BY ALL)
+SELECT *, written + INTERVAL {TTL_SECONDS} SECONDS AS expires FROM s
+WHERE written + INTERVAL {TTL_SECONDS} SECONDS > (SELECT max(arrival_ts) FROM timed_lines)
+"""
+
+
+def time_match_live_state(spark: SparkSession, tables_dir: str, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Sums that the Time-match job still holds after the last line: ``key, stream, total, written, expires``.
+
+    Runs the streaming job over the lines and reads its state store. The job
+    removes expired sums to the millisecond; the exact clock decides on the rest.
+    """
+    from rillflow.session import DEFAULT_CONF, job_folder
+    from rillflow.sources.tables import load_stream
+    from rillflow.streaming.processors import start_time_match, stored_sums
+
+    root = f"{job_folder(spark).rstrip('/')}/time-match-{uuid.uuid4().hex}"
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, DEFAULT_CONF[provider])
+    try:
+        jobs = start_time_match(
+            load_stream(spark, tables_dir, "timed_lines"), f"{root}/main", f"{root}/side", f"{root}/rejects",
+            f"{root}/checkpoint", ttl_seconds, available_now=True,
+        )
+        for job in jobs:
+            job.awaitTermination()
+    finally:
+        spark.conf.set(provider, before)
+    clock = load(spark, tables_dir, "timed_lines").select(F.max("arrival_ts")).scalar()
+    held = stored_sums(spark, f"{root}/checkpoint")
+    expires = F.timestamp_micros(F.unix_micros("written") + ttl_seconds * 1_000_000)
+    return held.withColumn("expires", expires).where(F.col("expires") > clock)

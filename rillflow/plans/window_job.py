@@ -129,6 +129,16 @@ FROM s WHERE wm IS NOT NULL AND wend - 1 <= wm
 """
 
 
+def kept_orders(
+    orders_df: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = WATERMARK_DELAY_MS, latest: int | None = None
+) -> DataFrame:
+    """Orders whose window is still open when they arrive; ``latest`` is the latest order time before all of them."""
+    w = with_arrival_watermark(orders_df, delay_ms)
+    if latest is not None:
+        w = w.withColumn("watermark", F.greatest("watermark", F.lit(latest - delay_ms)))
+    return w.where(~_is_late(size_ms))
+
+
 def late_orders(orders_df: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Orders dropped because their window had closed before they arrived."""
     w = with_arrival_watermark(orders_df, delay_ms)
@@ -169,13 +179,11 @@ def routed_windows(
     ``orders_df``); copies of a record do not change it, so callers may pass
     orders parsed without de-duplication and save a shuffle.
     """
-    w = with_arrival_watermark(orders_df, delay_ms)
     final_wm = (orders_df if all_orders is None else all_orders).select(
         F.try_subtract(F.max("orderTime"), F.lit(delay_ms))
     ).scalar()
     ws = window_start_ms(F.col("orderTime"), size_ms)
-    kept = w.where(~_is_late(size_ms))
-    agg = kept.groupBy("orderId", ws.alias("_ws")).agg(
+    agg = kept_orders(orders_df, size_ms, delay_ms).groupBy("orderId", ws.alias("_ws")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.min_by("goodId", F.struct("timestamp", "partition", "offset")).alias("first_good"),
     )
@@ -193,12 +201,3 @@ def window_orders_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window job output: closed 5-second windows per key, key 123 routed to the side output."""
     records = load(spark, tables_dir, "order_csv")
     return routed_windows(kafka.parse_order_lines(records), all_orders=kafka.parse_order_lines(records, dedupe=False))
-
-
-def window_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows that an uninterrupted Window job emits, which a restarted one should match.
-
-    Worked out from the table; no stream runs here. With late orders the
-    streaming job can emit other rows, see ``streaming.windows``.
-    """
-    return window_orders_route(spark, tables_dir)

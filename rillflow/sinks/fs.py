@@ -15,11 +15,9 @@ from pyspark.sql import SparkSession
 class Files:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
-
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self._conf)
 

@@ -20,6 +20,7 @@ so a replay never touches files that readers already see.
 from __future__ import annotations
 
 import datetime as dt_
+import itertools
 import math
 import uuid
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ from rillflow.sinks.fs import Files
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024
 ROW_COLUMNS = ["name", "id"]
 PARTITION_COLUMNS = ["dt", "tim"]
+# So many offsets in a row go to one file when an hour is split: neighbours compress well together.
+NEIGHBOURS = 256
 # Record identity kept in the data files (not part of the table schema) for de-duplication.
 RECORD_COLUMNS = ["_topic", "_partition", "_offset"]
 
@@ -160,13 +163,18 @@ class HourlyTable:
         for df in frames[1:]:
             rows = rows.unionByName(df)
         rows = rows.dropDuplicates(["dt", "tim", *RECORD_COLUMNS])
-        files_per_part = F.create_map(*[x for p, n in counts.items() for x in (F.lit(p), F.lit(n))])
-        bucket = F.pmod(F.xxhash64(*RECORD_COLUMNS), files_per_part[F.concat_ws("/", "dt", "tim")])
+        # Files are numbered through all partitions and dealt out in turn, so those of one partition never
+        # meet in a task, which would merge them, while a task writes many small ones.
+        starts = dict(zip(counts, itertools.accumulate(counts.values(), initial=0)))
+        numbers = F.create_map(*(x for p, n in counts.items() for x in (F.lit(p), F.array(F.lit(starts[p]), F.lit(n)))))
+        own = numbers[F.concat_ws("/", "dt", "tim")]
+        run = F.floor(F.col("_offset") / NEIGHBOURS)
+        file = own[0] + F.pmod(F.xxhash64("_topic", "_partition", run), own[1])
+        tasks = max(max(counts.values()), min(sum(counts.values()), 4 * self.spark.sparkContext.defaultParallelism))
         out = f"{self.root}/_versions/c{batch_id}-{uuid.uuid4().hex[:12]}"
         (
-            rows.withColumn("_file", bucket)
-            .repartition(sum(counts.values()), "dt", "tim", "_file")
-            .drop("_file")
+            rows.repartitionById(tasks, F.pmod(file, F.lit(tasks)).cast("int"))
+            .sortWithinPartitions(*PARTITION_COLUMNS, *RECORD_COLUMNS)
             .write.mode("overwrite")
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(out)

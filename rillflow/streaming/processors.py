@@ -11,7 +11,11 @@ Expiry follows arrival time, not the wall clock: a stored value is live while
 ``arrival - written < ttl``, checked on every read. The state store's own TTL
 (``ttl_ms`` plus a margin) only reclaims space for keys that went quiet.
 Left records can register deadlines as timers when the query runs with a time
-mode; firing a timer emits nothing and clears nothing.
+mode; firing such a timer emits nothing and clears nothing.
+
+Time-match also removes expired sums from the state store while it runs: every
+stored sum sets a timer on arrival time for the moment it expires, so the store
+holds what the last minute's lines left, not every key ever seen.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -43,8 +47,10 @@ class AccumulatingMatch(StatefulProcessor):
     (kept in state too); in ``time`` mode it adds its own ``ts``.
     """
 
-    def __init__(self, mode: str, ttl_ms: int, deadline_ms: int | None = None, timers: bool = False):
+    def __init__(self, mode: str, ttl_ms: int, deadline_ms: int | None = None, timers: bool = False,
+                 expire: bool = False):
         self.mode = mode
+        self.expire = expire
         self.ttl_us = ttl_ms * 1000
         self.deadline_ms = deadline_ms
         self.timers = timers
@@ -90,6 +96,8 @@ class AccumulatingMatch(StatefulProcessor):
         for s in ("left", "right"):
             if totals[s] is not None:
                 self.totals[s].update(totals[s])
+                if self.expire:
+                    self.handle.registerTimer(-(-(totals[s][1] + self.ttl_us) // 1000))
             if self.mode == "count" and counts[s]:
                 self.counts[s].update((counts[s],))
         cols = COUNT_MATCH_OUTPUT if self.mode == "count" else TIME_MATCH_OUTPUT
@@ -99,6 +107,13 @@ class AccumulatingMatch(StatefulProcessor):
         )
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.expire:
+            now_us = expiredTimerInfo.getExpiryTimeInMs() * 1000
+            for state in self.totals.values():
+                total = self._get(state)
+                # A later line may have renewed the sum, which then has a timer of its own.
+                if total is not None and total[1] + self.ttl_us <= now_us:
+                    state.clear()
         return iter([])
 
     def close(self) -> None:
@@ -169,16 +184,31 @@ def count_match_stream(tokens: DataFrame, ttl_seconds: int = 60, timers: bool =
 
 
 def time_match_stream(timed: DataFrame, ttl_seconds: int = 60) -> DataFrame:
-    """Time-match over a stream of parsed timed lines (``stream, seq, key, ts, arrival_ts``)."""
-    rows = timed.select(
-        "key", "stream", "seq", F.lit(0).alias("pos"), F.col("ts").alias("value"),
+    """Time-match over a stream of parsed timed lines (``stream, seq, key, ts, arrival_ts``).
+
+    Expired sums are removed by a watermark on arrival time, which never falls
+    from one line to the next, so no line is late.
+    """
+    rows = timed.withWatermark("arrival_ts", "1 millisecond").select(
+        "arrival_ts", "key", "stream", "seq", F.lit(0).alias("pos"), F.col("ts").alias("value"),
         F.unix_micros("arrival_ts").alias("arrival_us"),
     )
     return rows.groupBy("key").transformWithStateInPandas(
-        AccumulatingMatch("time", ttl_seconds * 1000), TIME_MATCH_OUTPUT, "Append", "None"
+        AccumulatingMatch("time", ttl_seconds * 1000, expire=True), TIME_MATCH_OUTPUT, "Append", "EventTime"
     )
 
 
+def stored_sums(spark: SparkSession, checkpoint_location: str) -> DataFrame:
+    """What a Time-match job started by ``start_time_match`` holds in its state: ``key, stream, total, written``."""
+    sides = []
+    for stream in ("left", "right"):
+        state = spark.read.format("statestore").option("stateVarName", f"total_{stream}").load(f"{checkpoint_location}/match")
+        sides.append(state.select(
+            "key.key", F.lit(stream).alias("stream"), "value.total", F.timestamp_micros("value.written_us").alias("written")
+        ))
+    return sides[0].unionByName(sides[1])
+
+
 def first_arrival_stream(
     facts: DataFrame, messages: DataFrame, ttl_seconds: int = 60, processing_time: bool = False
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillflow.plans import ingest
 from rillflow.sinks.hourly_table import HourlyTable
+from rillflow.sources import kafka
 from rillflow.sources.tables import SCHEMAS, load
 from rillflow.streaming.ingest import start_ingest
 from tests.helpers import data_dir, rows_of_spark
@@ -81,8 +82,6 @@ def test_ingest_stream_restart_equals_batch(spark, scratch_dir):
     assert history[-1]["pending"], "the newest hour stays pending"
 
     # The batch model of the commit sequence predicts what each micro-batch published.
-    from rillflow.sources import kafka
-
     events = ingest.commit_events(kafka.decode_behavior(load(spark, tables, "behavior_log")), _step(spark, tables, 5))
     predicted = {}
     for r in events.collect():
@@ -111,10 +110,13 @@ def test_compaction_sizes_files_to_the_target(spark, scratch_dir):
     from rillflow.streaming.ingest import ingest_rows
 
     tables = data_dir("sf0.01")
-    table = HourlyTable(spark, "hourly_compaction", os.path.join(scratch_dir, "table"), target_file_bytes=4096)
+    table = HourlyTable(spark, "hourly_compaction", os.path.join(scratch_dir, "table"), target_file_bytes=16_384)
     table.create_if_missing()
-    rows = ingest_rows(load(spark, tables, "behavior_log"))
-    entry = table.write_batch(rows, 0)
+    # Half of the records moved into one busy hour, which exceeds the target many times.
+    records = load(spark, tables, "behavior_log").dropDuplicates(["topic", "partition", "offset"])
+    busy = F.when(F.col("offset") % 2 == 0, F.timestamp_seconds(F.lit(1_772_500_000))).otherwise(F.col("timestamp"))
+    records = records.withColumn("timestamp", busy)
+    entry = table.write_batch(ingest_rows(records), 0)
     staged = os.path.join(scratch_dir, "table", "_staging", "batch=0")
     multi = 0
     for part, version in entry["published"].items():
@@ -122,8 +124,19 @@ def test_compaction_sizes_files_to_the_target(spark, scratch_dir):
         src = os.path.join(staged, f"dt={dt_}", f"tim={tim}")
         size = sum(os.path.getsize(os.path.join(src, f)) for f in os.listdir(src) if f.endswith(".parquet"))
         files = [f for f in os.listdir(version.replace("file:", "")) if f.endswith(".parquet")]
-        assert 1 <= len(files) <= max(1, math.ceil(size / 4096))
+        assert 1 <= len(files) <= max(1, math.ceil(size / 16_384))
         multi += len(files) > 1
     assert multi > 0, "partitions larger than the target are split into several files"
     got = rows_of_spark(table.read().select("name", "id", "dt", "tim"))
-    assert got == rows_of_spark(ingest.ingest_hourly_partitions(spark, tables))
+    want = ingest.hourly_rows(kafka.decode_behavior(records))
+    published = [f"{r.dt}/{r.tim}" for r in want.select("dt", "tim").distinct().collect()]
+    assert set(entry["published"]) == set(published) - set(entry["pending"])
+    hours = F.concat_ws("/", "dt", "tim").isin(list(entry["published"]))
+    assert got == rows_of_spark(want.where(hours).select("name", "id", "dt", "tim"))
+
+    # Files counted by the table's own metadata lie within the promised range of sizes.
+    sizes = ingest.partition_files(table.read()).collect()
+    assert sum(r.rows for r in sizes) == len(got)
+    for r in sizes:
+        whole = math.ceil(r.bytes / 16_384)
+        assert whole / 2 <= r.files <= 2 * whole

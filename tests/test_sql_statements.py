@@ -64,6 +64,7 @@ CASES = [
     (streams.match_rate_by_hour, streams.MATCH_RATE_BY_HOUR_SQL),
     (streams.time_match, streams.TIME_MATCH_SQL),
     (enrich.enrich_first_arrival, enrich.ENRICH_FIRST_ARRIVAL_SQL),
+    (streams.time_match_live_state, streams.TIME_MATCH_LIVE_STATE_SQL),
     (visits.user_sessions, visits.USER_SESSIONS_SQL),
     (visits.abandoned_carts, visits.ABANDONED_CARTS_SQL),
     (visits.user_retention, visits.USER_RETENTION_SQL),
