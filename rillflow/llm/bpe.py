@@ -7,7 +7,9 @@ appended without redoing what came before, and after an edit only the prefixes
 from the edit onwards change. The tokens are read off backwards from the end.
 
 Texts are cut into pieces by the split pattern first, and pieces repeat a lot,
-so each task keeps the encodings of pieces it has met, up to a fixed number.
+so each task keeps the encodings of short pieces it has met, up to a fixed
+number. The new pieces of many texts are encoded in alphabetical order, each one
+from the end of the prefix that it shares with the one before.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ SPLIT_PATTERN = (
     rf"| ?[^{SPACES}\p{{L}}\p{{N}}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-KEPT_PIECES = 300_000
+KEPT_PIECES = 600_000
+KEPT_LENGTH = 100
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -50,7 +53,10 @@ class PrefixEncoder:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.ranks = {t: i for i, t in enumerate(tokens)}
-        self.longest = max(map(len, tokens))
+        # Length of the longest token that ends with three given bytes.
+        self.reach: dict[bytes, int] = {}
+        for t in tokens:
+            self.reach[t[-3:]] = max(len(t), self.reach.get(t[-3:], 2))
         # The two tokens whose merge makes each token; single bytes stand for themselves.
         self.parts = [(i, i) for i in range(len(tokens))]
         self.apart: dict[tuple[int, int], bool] = {}
@@ -85,11 +91,11 @@ class PrefixEncoder:
 
         ``limit`` leaves out tokens of that rank and later.
         """
-        tokens, ranks, apart = self.tokens, self.ranks, self.apart
+        tokens, ranks, apart, reach = self.tokens, self.ranks, self.apart, self.reach
         top = len(tokens) if limit is None else limit
         last = list(last)
         for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - reach.get(data[max(0, end - 3) : end], 2)), end):
                 token = ranks.get(data[start:end])
                 if token is None or token >= top:
                     continue
@@ -130,9 +136,11 @@ class _Pieces(dict):
         self.make = make
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        ids = self[text] = self.make(text)
+        ids = self.make(text)
+        if len(text) <= KEPT_LENGTH:
+            if len(self) >= KEPT_PIECES:
+                self.clear()
+            self[text] = ids
         return ids
 
 
@@ -155,6 +163,35 @@ class TextEncoder:
     def _text(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
+    def learn(self, texts: list[str]) -> None:
+        """Encode the short words of ``texts`` that are new, those with equal beginnings one after the other."""
+        if len(self.words) > KEPT_PIECES:
+            self.words.clear()
+        if len(self.encoder.apart) > KEPT_PIECES:
+            self.encoder.apart.clear()
+        new = {word for text in texts for word in text.split(" ")}.difference(self.words)
+        pieces, parted = set(), []
+        for word in new:
+            if word.isascii() and word.isalpha():
+                pieces.add(word)
+            else:
+                parted.append((word, self.split(" " + word)))
+        # A piece that starts with a space is also a word.
+        pieces.update(p[1:] for _, parts in parted for p in parts if p[0] == " " and p[1:] not in self.words)
+        before, last = b"", []
+        for word in sorted(pieces):
+            if len(word) > KEPT_LENGTH:
+                continue
+            data = b" " + word.encode()
+            size = min(len(before), len(data))
+            differs = int.from_bytes(before[:size]) ^ int.from_bytes(data[:size])
+            last = self.encoder.extend(last[: size - (differs.bit_length() + 7) // 8], data)
+            before = data
+            self.words[word] = array("I", self.encoder.read_back(last)).tobytes()
+        for word, parts in parted:
+            if len(word) <= KEPT_LENGTH and word not in self.words:
+                self.words[word] = b"".join(self.words[p[1:]] if p[0] == " " else self.pieces[p] for p in parts)
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers.
 
@@ -196,7 +233,9 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", to: str = "toke
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
-                ids = [encoder.encode(x.as_py() or "") for x in batch.column(text)]
+                texts = [x or "" for x in batch.column(text).to_pylist()]
+                encoder.learn(texts)
+                ids = list(map(encoder.encode, texts))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in kept), pa.array(ids, pa.binary())], names=[*kept, to]
                 )

@@ -35,8 +35,8 @@ UNKNOWN = "und"
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _FLAT = np.where(BREAKS, 32, LOWER).astype(np.uint8)
 # Suffixes that a task combines before they travel, and those that meet in one bucket.
-COMBINED = 1_000_000
-BUCKET_SUFFIXES = 2_000_000
+COMBINED = 300_000
+BUCKET_SUFFIXES = 500_000
 # A pair of words that opens more than one suffix in so many is routed by its third word too.
 HEAVY = 200
 
@@ -235,7 +235,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     buckets = total // BUCKET_SUFFIXES + 1
     routed = texts.mapInArrow(_route(heavy, buckets), "bucket long, suffixes binary")
     phrases = (
-        routed.repartition(buckets, "bucket")
+        routed.repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_count_phrases(heavy, least), "first long, second long, third long, n long")
         .groupBy("first", "second", "third")
