@@ -15,6 +15,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -80,20 +81,21 @@ def parse_arc(archive: str, content: bytes) -> Iterator[dict]:
         at = end
 
 
+def split_response(block: bytes) -> tuple[bytes, bytes]:
+    """Header, with the blank line that ends it, and payload of an HTTP response.
+
+    Lines may end with or without a carriage return. Without a blank line all is header.
+    """
+    blank = re.search(rb"\r?\n\r?\n", block)
+    end = blank.end() if blank else len(block)
+    return block[:end], block[end:]
+
+
 def as_warc(archive: str, record: dict) -> dict:
     """What a WARC record says beyond an ARC record: identifier, type, time and digest."""
-    block, header = record["block"], b""
+    block = record["block"]
     is_http = block.startswith(b"HTTP/")
-    if is_http:
-        for gap in (b"\r\n\r\n", b"\n\n"):
-            if gap in block:
-                header, payload = block.split(gap, 1)
-                header += gap
-                break
-        else:
-            header, payload = block, b""
-    else:
-        payload = block
+    header, payload = split_response(block) if is_http else (b"", block)
     date = record["date"].ljust(14, "0")
     return {
         "record_id": uuid.uuid5(uuid.NAMESPACE_URL, f"{archive}#{record['place']}").urn,
@@ -215,8 +217,7 @@ def parse_warc(stream: io.BufferedIOBase) -> Iterator[dict]:
             raise ValueError(f"{fields.get('warc-record-id')}: the record is longer than the archive")
         header, payload = b"", block
         if fields.get("content-type", "").startswith("application/http"):
-            header, gap, payload = block.partition(b"\r\n\r\n" if b"\r\n\r\n" in block else b"\n\n")
-            header += gap
+            header, payload = split_response(block)
         revisit = fields["warc-type"] == "revisit"
         yield {
             "record_id": fields["warc-record-id"].strip("<>"),

@@ -45,3 +45,11 @@ def test_damaged_archives_are_reported():
         list(warc.parse_arc(name, content[:-1]))
     with pytest.raises(ValueError, match="no ARC header"):
         list(warc.parse_arc(name, content + b"\nrubbish line\n"))
+
+
+def test_the_first_blank_line_ends_a_header():
+    for end in (b"\r\n", b"\n"):
+        header = b"HTTP/1.0 200 OK" + end + b"A: b" + end + end
+        for payload in (b"<p>first</p>\r\n\r\n<p>second</p>", b"a\n\nb", b""):
+            assert warc.split_response(header + payload) == (header, payload)
+    assert warc.split_response(b"HTTP/1.0 204 None\r\n") == (b"HTTP/1.0 204 None\r\n", b"")
