@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.llm.shared import written
-from rillflow.llm.symbols import padded, row_sums
-from rillflow.llm.textarrays import mix, text_blocks
+from rillflow.llm.textarrays import mix, padded, row_sums, text_blocks
 
 BITS, SIZE = 8, 256
 AROUND = (-3, -2, -1, 1, 2, 3)

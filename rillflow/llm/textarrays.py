@@ -74,6 +74,22 @@ def text_blocks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np
         row = stop
 
 
+def padded(codes: np.ndarray, offsets: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence with ``pad`` zeros before every row and at the end; where each value went."""
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    at = np.arange(len(codes)) + pad * (row + 1)
+    out = np.zeros(len(codes) + pad * len(offsets), dtype=np.int32)
+    out[at] = codes
+    return out, at
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the values of each row; empty rows give 0."""
+    totals = np.zeros(len(values) + 1)
+    np.cumsum(values, out=totals[1:])
+    return totals[offsets[1:]] - totals[offsets[:-1]]
+
+
 class Words:
     """The words of a block: byte spans, hashes, and the first word of each row."""
 

@@ -74,8 +74,10 @@ def test_kneser_ney_probabilities_add_up_and_noise_goes(spark):
     rows = texts(150) + [(1000 + i, noise(rng), "aa", "s", 0) for i in range(20)] + [(2000, None, None, None, None)]
     docs = spark.createDataFrame(rows, DOCS).withColumnRenamed("source", "perplexity")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 150, 2)], "doc_id long, quality int, toxic int")
-    log_p, _ = kneser_ney.train(docs.where("doc_id < 150"))
-    assert np.allclose(np.exp(log_p.astype(float)).reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
+    model = kneser_ney.train(docs.where("doc_id < 150"))
+    for context in (b"kato", b" mir", b"toto", b"zzzz", "жч".encode()):
+        code = int.from_bytes(context) << 8
+        assert np.isclose(model.probability(code + np.arange(256)).sum(), 1, atol=1e-4)
     kept = kneser_ney.only_kept(docs, labels)
     assert kept.columns == docs.columns
     ids = {r.doc_id for r in kept.collect()}
@@ -103,6 +105,32 @@ def test_quality_filter_rejects_held_out_toxic_and_junk_texts(spark):
     assert len([i for i in gone if i >= 20_000]) >= 180
 
 
+def test_quality_filter_tells_shuffled_letters_of_other_scripts_from_text(spark):
+    # Made up for the test: words of a small invented vocabulary in Greek and in Chinese characters.
+    rng = random.Random(4)
+    greek = ["".join(rng.choices("αβγδεζηθικλμνξοπρστυφχψω", k=rng.randint(3, 8))) for _ in range(200)]
+    chinese = ["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(2)) for _ in range(300)]
+
+    def text(i):
+        return " ".join(rng.choices(greek, k=80)) if i % 2 else "".join(rng.choices(chinese, k=80)) + "。"
+
+    rows = [(i, text(i), "el" if i % 2 else "zh", "s", 0) for i in range(800)]
+    mixed = [(10_000 + i, "".join(rng.sample(t, len(t))), *rest) for i, t, *rest in rows[600:]]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(600)], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r.kept for r in kneser_ney.verdicts(spark.createDataFrame(rows + mixed, DOCS), labels).collect()}
+    assert sum(found[i] for i in range(600, 800)) >= 195
+    assert not any(found[r[0]] for r in mixed)
+
+
+def test_quality_filter_takes_odd_texts(spark):
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int")
+    docs = frame(spark, odd_texts())
+    found = {r.doc_id: r for r in kneser_ney.verdicts(docs, labels).collect()}
+    assert len(found) == docs.count()
+    assert [i for i, r in found.items() if r.perplexity is None] == [0, 1]
+    assert all(r.kept for r in kneser_ney.verdicts(docs, labels.limit(0)).collect())
+
+
 def test_pseudo_likelihood_prefers_text_to_shuffled_text(spark):
     rng, rows = random.Random(3), texts(150)
     weights = pseudo_likelihood.train(spark.createDataFrame(rows, DOCS))
