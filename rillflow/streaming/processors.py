@@ -1,9 +1,8 @@
-"""Streaming forms of the match and enrich jobs on ``transformWithStateInPandas``.
+"""Streaming forms of the match and enrich jobs on ``transformWithState``.
 
 Spark shuffles each micro-batch by key and hands a processor the key's new
 rows with its stored state (kept in the RocksDB state store). The processors
-sort a key's rows into arrival order, because one key can arrive in several
-pandas chunks, and then apply the same rules as the batch forms in
+sort a key's rows into arrival order, which the shuffle doesn't keep, and then apply the same rules as the batch forms in
 ``plans.streams`` and ``plans.enrich``. Input must reach the stream in
 arrival order per key across micro-batches.
 
@@ -23,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -36,7 +35,9 @@ TIME_MATCH_OUTPUT = (
 )
 FIRST_ARRIVAL_OUTPUT = "id bigint, name string, proctime_us bigint"
 
-_TOTAL = "total bigint, written_us bigint"
+SIDES = ("left", "right")
+# Both streams' sums in one value: each call to the state store takes longer than a row.
+_TOTALS = ", ".join(f"{s}_total bigint, {s}_us bigint" for s in SIDES)
 
 
 class AccumulatingMatch(StatefulProcessor):
@@ -59,20 +60,29 @@ class AccumulatingMatch(StatefulProcessor):
         self.handle = handle
         # The store's TTL needs a processing-time query; without one, state is kept.
         keep = 2 * self.ttl_us // 1000 + 60_000 if self.timers else None
-        self.totals = {
-            s: handle.getValueState(f"total_{s}", _TOTAL, ttlDurationMs=keep) for s in ("left", "right")
-        }
-        self.counts = {s: handle.getValueState(f"count_{s}", "n bigint") for s in ("left", "right")}
-
-    def _get(self, state):
-        return state.get() if state.exists() else None
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-        totals = {s: self._get(self.totals[s]) for s in ("left", "right")}
-        counts = {s: (self._get(self.counts[s]) or (0,))[0] for s in ("left", "right")}
-        out = []
-        for r in batch.itertuples(index=False):
+        self.totals = handle.getValueState("totals", _TOTALS, ttlDurationMs=keep)
+        counted = SIDES if self.mode == "count" else ()
+        self.counts = {s: handle.getValueState(f"count_{s}", "n bigint") for s in counted}
+
+    def _held(self) -> dict[str, tuple[int, int] | None]:
+        """Sum and time of each stream, or None."""
+        found = self.totals.get() or (None,) * 4
+        return {s: None if found[i] is None else (found[i], found[i + 1]) for s, i in zip(SIDES, (0, 2))}
+
+    def _hold(self, totals: dict[str, tuple[int, int] | None]) -> None:
+        self.totals.update(tuple(v for s in SIDES for v in totals[s] or (None, None)))
+
+    def _live(self, totals: dict[str, tuple[int, int] | None], now_us: int) -> dict[str, tuple[int, int] | None]:
+        return {s: t if t is not None and now_us - t[1] < self.ttl_us else None for s, t in totals.items()}
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        # Most keys have a few rows, for which plain rows take far less time than data frames.
+        batch = sorted(rows, key=lambda r: (r.seq, r.pos))
+        totals = self._held()
+        counts = {s: (state.get() or (0,))[0] for s, state in self.counts.items()}
+        columns = COUNT_MATCH_OUTPUT if self.mode == "count" else TIME_MATCH_OUTPUT
+        row = Row(*(column.split()[0] for column in columns.split(",")))
+        for r in batch:
             stream, other = r.stream, ("right" if r.stream == "left" else "left")
             if self.mode == "count":
                 counts[stream] += 1
@@ -85,35 +95,34 @@ class AccumulatingMatch(StatefulProcessor):
             o = totals[other]
             live = o is not None and r.arrival_us - o[1] < self.ttl_us
             if self.mode == "count":
-                out.append((key[0], stream, r.seq, r.pos, add, own, o[0] if live else None,
-                            own + o[0] if live else add, "main" if live else "side"))
+                yield row(key[0], stream, r.seq, r.pos, add, own, o[0] if live else None,
+                          own + o[0] if live else add, "main" if live else "side")
             else:
-                out.append((key[0], stream, r.seq, int(r.value), own, o[0] if live else None,
-                            "main" if live else "side"))
+                yield row(key[0], stream, r.seq, int(r.value), own, o[0] if live else None,
+                          "main" if live else "side")
             if self.timers and stream == "left" and self.deadline_ms is not None:
                 base = r.arrival_us // 1000 if self.mode == "count" else int(r.value)
                 self.handle.registerTimer(int(base + self.deadline_ms))
-        for s in ("left", "right"):
-            if totals[s] is not None:
-                self.totals[s].update(totals[s])
-                if self.expire:
-                    self.handle.registerTimer(-(-(totals[s][1] + self.ttl_us) // 1000))
-            if self.mode == "count" and counts[s]:
-                self.counts[s].update((counts[s],))
-        cols = COUNT_MATCH_OUTPUT if self.mode == "count" else TIME_MATCH_OUTPUT
-        names = [c.strip().split(" ")[0] for c in cols.split(",")]
-        yield pd.DataFrame(out, columns=names).astype(
-            {"other_total": "Int64"} | ({"value": "int64", "cnt": "int64", "pos": "int32"} if self.mode == "count" else {})
-        )
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.expire:
+            # A sum that ended before the key's last line needs neither room nor a timer.
+            totals = self._live(totals, max(r.arrival_us for r in batch))
+            for due in {-(-(t[1] + self.ttl_us) // 1000) for t in totals.values() if t is not None}:
+                self.handle.registerTimer(due)
+        self._hold(totals)
+        for s, n in counts.items():
+            if n:
+                self.counts[s].update((n,))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         if self.expire:
             now_us = expiredTimerInfo.getExpiryTimeInMs() * 1000
-            for state in self.totals.values():
-                total = self._get(state)
-                # A later line may have renewed the sum, which then has a timer of its own.
-                if total is not None and total[1] + self.ttl_us <= now_us:
-                    state.clear()
+            held = self._held()
+            # A later line may have renewed a sum, which then has a timer of its own.
+            live = self._live(held, now_us)
+            if not any(live.values()):
+                self.totals.clear()
+            elif live != held:
+                self._hold(live)
         return iter([])
 
     def close(self) -> None:
@@ -175,7 +184,7 @@ def count_match_stream(tokens: DataFrame, ttl_seconds: int = 60, timers: bool =
         "word", "stream", "seq", "pos", F.lit(0).cast("long").alias("value"),
         F.unix_micros("arrival_ts").alias("arrival_us"),
     )
-    return rows.groupBy("word").transformWithStateInPandas(
+    return rows.groupBy("word").transformWithState(
         AccumulatingMatch("count", ttl_seconds * 1000, deadline_ms=60_000, timers=timers),
         COUNT_MATCH_OUTPUT,
         "Append",
@@ -193,20 +202,21 @@ def time_match_stream(timed: DataFrame, ttl_seconds: int = 60) -> DataFrame:
         "arrival_ts", "key", "stream", "seq", F.lit(0).alias("pos"), F.col("ts").alias("value"),
         F.unix_micros("arrival_ts").alias("arrival_us"),
     )
-    return rows.groupBy("key").transformWithStateInPandas(
+    return rows.groupBy("key").transformWithState(
         AccumulatingMatch("time", ttl_seconds * 1000, expire=True), TIME_MATCH_OUTPUT, "Append", "EventTime"
     )
 
 
 def stored_sums(spark: SparkSession, checkpoint_location: str) -> DataFrame:
     """What a Time-match job started by ``start_time_match`` holds in its state: ``key, stream, total, written``."""
-    sides = []
-    for stream in ("left", "right"):
-        state = spark.read.format("statestore").option("stateVarName", f"total_{stream}").load(f"{checkpoint_location}/match")
-        sides.append(state.select(
-            "key.key", F.lit(stream).alias("stream"), "value.total", F.timestamp_micros("value.written_us").alias("written")
-        ))
-    return sides[0].unionByName(sides[1])
+    state = spark.read.format("statestore").option("stateVarName", "totals").load(f"{checkpoint_location}/match")
+    sums = F.array(*(
+        F.struct(F.lit(s).alias("stream"), F.col(f"value.{s}_total").alias("total"), F.col(f"value.{s}_us").alias("us"))
+        for s in SIDES
+    ))
+    return state.select("key.key", F.explode(sums).alias("sum")).where("sum.total IS NOT NULL").select(
+        "key", "sum.stream", "sum.total", F.timestamp_micros("sum.us").alias("written")
+    )
 
 
 def first_arrival_stream(

@@ -77,3 +77,17 @@ def assert_same(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5)
         f"spark {len(spark_rows)} rows, duckdb {len(duck_rows)} rows\n"
         f"only in spark: {only_s}\nonly in duckdb: {only_d}"
     )
+
+
+def counted(df):
+    """``df`` and an accumulator of how often Spark has computed one of its rows."""
+    from pyspark.sql import functions as F
+
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def note(x):
+        computed.add(1)
+        return x
+
+    first = df.columns[0]
+    return df.withColumn(first, F.udf(note, df.schema[first].dataType).asNondeterministic()(first)), computed

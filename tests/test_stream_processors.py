@@ -2,11 +2,13 @@
 
 import os
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from rillflow.plans import enrich, streams
 from rillflow.sources import changefeed, lines
 from rillflow.sources.tables import SCHEMAS, load
+from rillflow.streaming import processors
 from rillflow.streaming.processors import count_match_stream, first_arrival_stream, time_match_stream
 from tests.helpers import data_dir, rows_of_spark
 
@@ -119,3 +121,20 @@ def test_time_match_job_writes_separate_outputs(spark, scratch_dir):
         )
     timed = load(spark, tables, "timed_lines")
     assert spark.read.parquet(paths["rejects"]).count() == timed.count() - lines.parse_timed_lines(timed).count()
+
+
+def test_time_match_calls_the_state_store_three_times_for_a_key():
+    calls = []
+
+    class Store:
+        def getValueState(self, *args, **kwargs):
+            return self
+
+        def __getattr__(self, name):
+            return lambda *args: calls.append(name)
+
+    match = processors.AccumulatingMatch("time", 60_000, expire=True)
+    match.init(Store())
+    rows = [Row(stream=s, seq=i, pos=0, value=5, arrival_us=i * 90_000_000) for i, s in enumerate(["left", "right"])]
+    assert [r.route for r in match.handleInputRows(("a",), iter(rows), None)] == ["side", "side"]
+    assert calls == ["get", "registerTimer", "update"]
