@@ -10,7 +10,7 @@ instead of a product of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.plans.feeds import DECODED_ORDERS_SQL, PARSED_LINKS_SQL
@@ -21,6 +21,7 @@ from rillflow.plans.users import (
     USER_SNAPSHOT_SQL,
     default_as_of,
 )
+from rillflow.session import written
 from rillflow.sources import changefeed, kafka, lines
 from rillflow.sources.tables import load
 
@@ -90,6 +91,10 @@ def three_way_join_as_of(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     return join_as_of(links, changes, orders, t)
 
 
+# The last join and its sums take about this many links per task, however large the inputs are.
+ROWS_PER_TASK = 500_000
+
+
 def change_stream(
     links: DataFrame, messages: DataFrame, orders: DataFrame, batch: str = CHANGE_BATCH
 ) -> DataFrame:
@@ -112,15 +117,32 @@ def change_stream(
         .agg(F.sum("weight").alias("_wu"))
         .where(F.col("_wu") != 0)
     )
+    # What a link meets on arrival is the sum of the user's earlier messages per name, in
+    # one row. Old names sum to zero there, so a user's history isn't repeated for every link.
+    history = Window.partitionBy("_uid", "name").orderBy("_bu")
+    u = u.withColumns({"_held": F.sum("_wu").over(history), "_next": F.lead("_bu").over(history)})
+    later = F.col("_bu") > F.col("_bl")
+    met = (F.col("_held") != 0) & (F.col("_next").isNull() | (F.col("_next") > F.col("_bl")))
+    lu = l.join(u, (l.userId == u._uid) & (later | met)).select(
+        "userId",
+        "orderId",
+        "name",
+        F.greatest("_bl", "_bu").alias("_blu"),
+        (F.col("_nl") * F.when(later, F.col("_wu")).otherwise(F.col("_held"))).alias("_nlu"),
+    )
     o = (
         orders.where(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("_oid"), "orderName", b("rowtime").alias("_bo"))
         .agg(F.count(F.lit(1)).alias("_no"))
     )
-    j = l.join(u, l.userId == u._uid).join(o, l.orderId == o._oid)
+    lu = written(lu, "links-with-names")
+    tasks = int(lu.count() / ROWS_PER_TASK)
+    if tasks > int(lu.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        lu, o = lu.repartition(tasks, "orderId"), o.repartition(tasks, "_oid")
+    j = lu.join(o, lu.orderId == o._oid)
     out = j.groupBy(
-        F.greatest("_bl", "_bu", "_bo").alias("batch_start"), "userId", "orderId", "name", "orderName"
-    ).agg(F.sum(F.col("_nl") * F.col("_wu") * F.col("_no")).alias("weight"))
+        F.greatest("_blu", "_bo").alias("batch_start"), "userId", "orderId", "name", "orderName"
+    ).agg(F.sum(F.col("_nlu") * F.col("_no")).alias("weight"))
     return out.where(F.col("weight") != 0).withColumn("is_add", F.col("weight") > 0)
 
 

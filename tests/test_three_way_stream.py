@@ -46,3 +46,19 @@ def test_change_stream_sums_to_net_join(spark, scratch_dir):
     assert rows_of_spark(net) == rows_of_spark(three_way.three_way_join_net(spark, tables))
     assert spark.read.parquet(rejects).count() == load(spark, tables, "link_lines").count() - \
         three_way.lines.parse_link_lines(load(spark, tables, "link_lines")).count()
+
+
+def test_links_meet_only_the_name_that_holds(spark, monkeypatch):
+    """Twenty renames before five links: each link is joined once, not with every old name."""
+    t = "timestamp_seconds(60 * {})".format
+    links = spark.range(5).selectExpr("1 AS userId", "CAST(id AS INT) AS orderId", f"{t('(100 + id)')} AS arrival_ts")
+    names = spark.range(20).selectExpr("1 AS id", "concat('n', id) AS name", "1 AS weight", f"{t('id')} AS arrival_ts")
+    old = spark.range(19).selectExpr("1 AS id", "concat('n', id) AS name", "-1 AS weight", f"{t('(id + 1)')} AS arrival_ts")
+    orders = spark.range(5).selectExpr("CAST(id AS INT) AS id", "'o' AS orderName", f"{t('0')} AS rowtime")
+    joined, written = [], three_way.written
+    monkeypatch.setattr(three_way, "written", lambda df, name: joined.append(written(df, name)) or joined[-1])
+    # More tasks than the session's number of partitions.
+    monkeypatch.setattr(three_way, "ROWS_PER_TASK", 0.1)
+    found = three_way.change_stream(links, names.unionByName(old), orders).collect()
+    assert sorted((r.orderId, r.name, r.weight) for r in found) == [(i, "n19", 1) for i in range(5)]
+    assert joined[0].count() == 5
