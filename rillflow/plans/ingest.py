@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.timefmt import hour_partition_columns, utc_hour
 from rillflow.operators.scan import Scan, keyed_scan
 from rillflow.plans.feeds import DECODED_BEHAVIOR_SQL
+from rillflow.session import written
 from rillflow.sources import kafka
 from rillflow.sources.tables import load
 
@@ -273,8 +274,12 @@ def commit_events(actions: DataFrame, offsets_per_batch: int = OFFSETS_PER_BATCH
     """
     b = F.floor(F.col("offset") / F.lit(offsets_per_batch)).cast("long")
     hour = utc_hour(F.col("rowtime"))
-    per_hour_batch = actions.groupBy(hour.alias("h"), b.alias("b")).agg(F.count(F.lit(1)).alias("n"))
-    batches = actions.groupBy(b.alias("b")).agg(F.unix_micros(F.max("rowtime")).alias("_latest"))
+    # Every later step reads this small table, so the actions are decoded once.
+    per_hour_batch = written(
+        actions.groupBy(hour.alias("h"), b.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.max("rowtime").alias("latest")),
+        "hours-of-batches",
+    )
+    batches = per_hour_batch.groupBy("b").agg(F.unix_micros(F.max("latest")).alias("_latest"))
     wm = keyed_scan(
         batches, [], ["b"], [Scan("_max", "max", F.col("_latest"))]
     ).select("b", (F.col("_max") - 2_000_000).alias("wm"))

@@ -10,7 +10,7 @@ from rillflow.sinks.hourly_table import HourlyTable
 from rillflow.sources import kafka
 from rillflow.sources.tables import SCHEMAS, load
 from rillflow.streaming.ingest import start_ingest
-from tests.helpers import data_dir, rows_of_spark
+from tests.helpers import counted, data_dir, rows_of_spark
 
 
 def _step(spark, tables, parts):
@@ -140,3 +140,10 @@ def test_compaction_sizes_files_to_the_target(spark, scratch_dir):
     for r in sizes:
         whole = math.ceil(r.bytes / 16_384)
         assert whole / 2 <= r.files <= 2 * whole
+
+
+def test_commit_events_compute_the_actions_once(spark):
+    hours = F.timestamp_seconds(F.col("id") * 600)
+    actions, computed = counted(spark.range(100).select(F.col("id").alias("offset"), hours.alias("rowtime")))
+    assert ingest.commit_events(actions, 5).agg(F.sum("rows")).first()[0] > 0
+    assert computed.value == 100
