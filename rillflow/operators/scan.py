@@ -60,10 +60,11 @@ def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], ranges:
     """Write ``df`` with the number of the range that each row falls into along ``(keys, order)``.
 
     ``ranges`` defaults to ``spark.sql.shuffle.partitions``; adaptive execution
-    merges small neighbours.
+    merges small neighbours. ``df`` is written first, since Spark evaluates it
+    once more to pick the borders.
     """
     count = [] if ranges is None else [ranges]
-    return written(df.repartitionByRange(*count, *keys, *order).withColumn(RANGE, F.spark_partition_id()), "ranges")
+    return written(written(df, "scanned").repartitionByRange(*count, *keys, *order).withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
 def keyed_scan(

@@ -9,7 +9,7 @@ reduced by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.timefmt import utc_day
@@ -138,9 +138,11 @@ def carts_left(actions: DataFrame, now, pause_seconds: int = PAUSE_SECONDS, rang
 
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carts that users filled and then left for half an hour without buying, so that they can be reminded."""
-    records = load(spark, tables_dir, "behavior_log")
-    now = kafka.decode_behavior(records, dedupe=False).select(F.max("rowtime")).scalar()
-    return carts_left(kafka.decode_behavior(records), now)
+    # The clock needs every action, the carts few of them: one pass finds both.
+    clock = Observation()
+    actions = _actions(spark, tables_dir).observe(clock, F.unix_micros(F.max("rowtime")).alias("now"))
+    events = written(actions.where(F.col("id").isNotNull() & F.col("name").rlike(CART_OR_BUY)), "cart-actions")
+    return carts_left(events, F.timestamp_micros(F.lit(clock.get["now"]).cast("long")))
 
 
 # --- Returning users ------------------------------------------------------------------------

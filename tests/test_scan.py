@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rillflow.operators.scan import RANGE, Scan, in_ranges, keyed_scan
+from tests.helpers import counted
 
 
 def test_scan_equals_window(spark):
@@ -62,3 +63,9 @@ def test_scan_again_over_kept_ranges(spark):
     rows = twice.collect()
     assert len(rows) == 200
     assert all((r.before or 0) == r.n - 1 for r in rows)
+
+
+def test_scan_computes_its_input_once(spark):
+    df, computed = counted(spark.range(200).select("id", (F.col("id") % 3).alias("k")))
+    rows = keyed_scan(df, ["k"], ["id"], [Scan("n", "sum", F.lit(1))], ranges=4)
+    assert rows.count() == 200 and computed.value == 200
