@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rillflow.llm import kneser_ney, language_id, pseudo_likelihood, weak_supervision
@@ -122,6 +123,29 @@ def test_quality_filter_tells_shuffled_letters_of_other_scripts_from_text(spark)
     assert not any(found[r[0]] for r in mixed)
 
 
+def test_quality_filter_learns_from_every_trusted_text(spark, monkeypatch):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "concat('kato ', id % 7) AS text", "'aa' AS lang")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    used, train, limits = [], kneser_ney.train, kneser_ney.upper_limits
+    monkeypatch.setattr(kneser_ney, "train", lambda t: used.append(t.count()) or train(t))
+    monkeypatch.setattr(kneser_ney, "upper_limits", lambda t, *args: used.append(t.count()) or limits(t, *args))
+    kneser_ney.judge(docs, labels)
+    trained, *others = used
+    assert 59_000 < trained < 61_000 and others == [120_000 - trained] * 2
+
+
+def test_quality_filter_counts_ngrams_across_blocks(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"text": ["kato miren", "kato", None, "suto kato"]})
+    whole = [b.to_pydict() for b in kneser_ney._count(iter([batch] * 3))]
+    monkeypatch.setattr(kneser_ney, "MOST_HELD", 30)
+    parts, total = [b.to_pydict() for b in kneser_ney._count(iter([batch] * 3))], {}
+    for part in parts:
+        for gram, n in zip(part["gram"], part["n"], strict=True):
+            total[gram] = total.get(gram, 0) + n
+    assert len(whole) == 1 < len(parts) and total == dict(zip(whole[0]["gram"], whole[0]["n"], strict=True))
+    assert sum(total.values()) == 3 * 23
+
+
 def test_quality_filter_takes_odd_texts(spark):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int")
     docs = frame(spark, odd_texts())
