@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.llm.shared import written
+from rillflow.llm.shared import result_of, written
 from rillflow.llm.textarrays import WORD_BASE, SpanHash, Words, text_blocks
 
 ANCHOR_WORDS = 10
@@ -213,7 +213,7 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def with_spans(docs: DataFrame, window: int) -> tuple[DataFrame, Column]:
     """``docs`` joined with the duplicate spans of each document, and the column that holds them."""
-    spans = written(duplicate_spans(docs, window), "spans")
+    spans = result_of(lambda: duplicate_spans(docs, window), "spans")
     spans = spans.select(F.col("doc_id").alias("_span_doc"), F.col("spans").alias("_spans"))
     return docs.join(spans, docs["doc_id"] == spans["_span_doc"], "left"), F.col("_spans")
 

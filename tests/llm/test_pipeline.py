@@ -4,6 +4,7 @@ from array import array
 
 import corpus_pipeline
 from rillflow.llm import bpe
+from rillflow.session import job_folder
 
 from .corpus import DOCS, sentence
 
@@ -19,7 +20,10 @@ def test_each_step_takes_effect(spark, scratch_dir):
     labels = [(i, 1, 0) for i in range(40)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    before = set(os.listdir(job_folder(spark)))
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch_dir).collect()}
+    # The last step reads one table; those of the steps before it are gone.
+    assert len(set(os.listdir(job_folder(spark))) - before) == 1
     assert set(found) >= set(range(1, 40)) and not {40, 43, 44} & set(found)
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.MULTILINGUAL_RANKS))
     decoded = b"".join(tokens[t] for t in array("I", bytes(found[42].token_ids)))
