@@ -34,6 +34,8 @@ LEAST_STEPS = 100
 PART_SYMBOLS = 16_000_000
 # Up to so many occurrences of a window are one training example that weighs as much as all of them.
 TOGETHER = 16
+# Windows scored at once: few enough that their scores stay in the processor's cache.
+TOGETHER_SCORED = 512
 SLOT_BITS = 22
 
 
@@ -61,22 +63,27 @@ def initial_weights(seed: int = 7) -> list[np.ndarray]:
 
 
 def _layers(weights: list[np.ndarray], windows: np.ndarray):
+    """Neighbours, inputs, hidden layer, and a score of each possible middle byte, the highest being 0."""
     near = np.stack([(windows >> (BITS * place)) & (SIZE - 1) for place in range(1, len(AROUND) + 1)], axis=1)
     embedding, hidden, hidden_bias, out, out_bias = weights
     inputs = embedding[near].reshape(len(windows), -1)
-    active = np.tanh(inputs @ hidden + hidden_bias)
-    scores = active @ out + out_bias
+    active = inputs @ hidden
+    active += hidden_bias
+    np.tanh(active, out=active)
+    scores = active @ out
+    scores += out_bias
     scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
     return near, inputs, active, scores
 
 
 def log_probability(weights: list[np.ndarray], windows: np.ndarray) -> np.ndarray:
     """Log-probability of each window's middle byte given its neighbours."""
     found = np.empty(len(windows), dtype=np.float32)
-    for at in range(0, len(windows), 1 << 14):
-        part = windows[at : at + (1 << 14)]
-        found[at : at + len(part)] = _layers(weights, part)[3][np.arange(len(part)), part & (SIZE - 1)]
+    for at in range(0, len(windows), TOGETHER_SCORED):
+        part = windows[at : at + TOGETHER_SCORED]
+        scores = _layers(weights, part)[3]
+        own = scores[np.arange(len(part)), part & (SIZE - 1)]
+        found[at : at + len(part)] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
     return found
 
 
@@ -84,13 +91,14 @@ def gradients(weights: list[np.ndarray], windows: np.ndarray, counts: np.ndarray
     """Gradients of the negative log-probability, averaged over all occurrences of the windows."""
     embedding, hidden, _, out, _ = weights
     near, inputs, active, scores = _layers(weights, windows)
-    wrong = np.exp(scores)
-    wrong[np.arange(len(windows)), windows & (SIZE - 1)] -= 1
-    wrong *= (counts / counts.sum()).astype(np.float32)[:, None]
+    share = (counts / counts.sum()).astype(np.float32)
+    wrong = np.exp(scores, out=scores)
+    wrong *= (share / wrong.sum(axis=1))[:, None]
+    wrong[np.arange(len(windows)), windows & (SIZE - 1)] -= share
     back = (wrong @ out.T) * (1 - active**2)
-    embedded = np.zeros_like(embedding)
-    np.add.at(embedded, near, (back @ hidden.T).reshape(len(windows), len(AROUND), EMBEDDING))
-    return [embedded, inputs.T @ back, back.sum(axis=0), active.T @ wrong, wrong.sum(axis=0)]
+    places = near[:, :, None] * EMBEDDING + np.arange(EMBEDDING)
+    embedded = np.bincount(places.ravel(), (back @ hidden.T).ravel(), embedding.size).astype(np.float32)
+    return [embedded.reshape(embedding.shape), inputs.T @ back, back.sum(axis=0), active.T @ wrong, wrong.sum(axis=0)]
 
 
 def examples(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Models trained on small made-up corpora, tested on texts they have not seen."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -229,3 +230,28 @@ def test_only_trusted_documents_are_scored_for_the_limits(spark, monkeypatch):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(8)], "doc_id long, quality int, toxic int")
     kneser_ney.verdicts(frame(spark, ["some text"] * 20), labels)
     assert plans["trusted-scores"].count("ArrowEvalPython") == 1
+
+
+def test_scoring_needs_little_memory_at_once():
+    weights, windows = pseudo_likelihood.initial_weights(), np.arange(1 << 14)
+    tracemalloc.start()
+    pseudo_likelihood.log_probability(weights, windows)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 << 20
+
+
+def test_gradients_point_the_way_the_loss_changes():
+    rng = np.random.default_rng(5)
+    weights = [w.astype(np.float64) for w in pseudo_likelihood.initial_weights()]
+    windows, counts = rng.integers(0, 1 << 56, 20), rng.integers(1, 9, 20)
+
+    def loss(at):
+        scores = pseudo_likelihood._layers(at, windows)[3]
+        own = scores[np.arange(20), windows & 255] - np.log(np.exp(scores).sum(axis=1))
+        return -(own * counts).sum() / counts.sum()
+
+    for i, found in enumerate(pseudo_likelihood.gradients(weights, windows, counts)):
+        step = rng.normal(size=weights[i].shape)
+        up, down = ([w + s * 1e-4 * step if j == i else w for j, w in enumerate(weights)] for s in (1, -1))
+        assert np.isclose((loss(up) - loss(down)) / 2e-4, (found * step).sum(), rtol=1e-3, atol=1e-5)
