@@ -255,3 +255,41 @@ def test_gradients_point_the_way_the_loss_changes():
         step = rng.normal(size=weights[i].shape)
         up, down = ([w + s * 1e-4 * step if j == i else w for j, w in enumerate(weights)] for s in (1, -1))
         assert np.isclose((loss(up) - loss(down)) / 2e-4, (found * step).sum(), rtol=1e-3, atol=1e-5)
+
+
+def test_windows_are_counted_once_a_task(monkeypatch):
+    rows = ["", "a", "ab", None, "abcdefgh", "ß日本", *(r[1] for r in texts(40)), "", "\0a"]
+    expected = {}
+    for line in (b"\0" * 3 + (r or "").encode() + b"\0" * 3 for r in rows):
+        for at in range(3, len(line) - 3):
+            window = int.from_bytes(line[at : at + 1] + line[at - 3 : at] + line[at + 1 : at + 4], "little")
+            expected[window] = expected.get(window, 0) + 1
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(rows[i : i + 9])}) for i in range(0, len(rows), 9)]
+    found = pa.Table.from_batches(pseudo_likelihood._count(iter(batches))).to_pydict()
+    assert len(found["window"]) == len(expected)
+    assert dict(zip(found["window"], found["n"], strict=True)) == expected
+    # With little room the counts come in several parts, which still add up.
+    monkeypatch.setattr(pseudo_likelihood, "MOST_HELD", 500)
+    parts = [b.to_pydict() for b in pseudo_likelihood._count(iter(batches))]
+    assert len(parts) > 1
+    total = {}
+    for part in parts:
+        for window, n in zip(part["window"], part["n"], strict=True):
+            total[window] = total.get(window, 0) + n
+    assert total == expected
+
+
+def test_windows_with_the_same_neighbours_are_scored_together(monkeypatch):
+    layers, scored = pseudo_likelihood._layers, []
+    monkeypatch.setattr(pseudo_likelihood, "_layers", lambda w, x: scored.append(len(x)) or layers(w, x))
+    windows = np.arange(5 * 256) + (97 << 40)
+    found = pseudo_likelihood.log_probability(pseudo_likelihood.initial_weights(), windows)
+    assert sum(scored) == 5
+    assert np.allclose(np.exp(found).reshape(5, 256).sum(axis=1), 1, atol=1e-5)
+
+
+def test_very_high_scores_stay_finite():
+    weights = [w * 300 for w in pseudo_likelihood.initial_weights()]
+    windows = np.random.default_rng(2).integers(0, 1 << 56, 3000)
+    assert np.isfinite(pseudo_likelihood.log_probability(weights, windows)).all()
+    assert all(np.isfinite(g).all() for g in pseudo_likelihood.gradients(weights, windows, np.ones(3000)))
